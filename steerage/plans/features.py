@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from steerage.functions.values import indicator, sum_columns
 from steerage.operators import features as feat
+from steerage.operators.cluster import kmeans_bands
 from steerage.operators.quantiles import exact_quantiles
 from steerage.plans.common_sql import TITLE_SQL, UNION_SQL
 from steerage.plans.titles import with_titles
@@ -235,3 +236,14 @@ FROM b, v
 
 
 ONE_HOT_FIT_APPLY_SQL = _one_hot_sql()
+
+
+FARE_BANDS = 3
+FARE_SEED = 42
+
+
+def fare_cluster_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median-filled fares cut into three ordered k-means bands, fitted per source (seed 42)."""
+    df = basic_frame(passenger_union_frame(spark, base_dir)).select("passenger_id", "source", "fare").checkpoint()
+    return kmeans_bands(df, "fare", FARE_BANDS, FARE_SEED, "fare_cluster", group_col="source").select(
+        "passenger_id", "source", "fare", F.col("fare_cluster").cast("int"))
