@@ -100,3 +100,24 @@ def source_medians(df: DataFrame, columns, source_col: str = "source") -> DataFr
         m = exact_median(df, c, [source_col]).select(source_col, F.col("median").alias(f"{c}_median"))
         out = m if out is None else out.join(m, source_col, "full")
     return out
+
+
+def fit_vocabulary(df: DataFrame, columns) -> dict:
+    """Sorted levels of each column, with None appended when NULL occurs."""
+    levels = fit_levels(df, columns)
+    nulls = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in columns]).first()
+    return {c: levels[c] + ([None] if nulls[c] else []) for c in columns}
+
+
+def one_hot_slots(vocab: dict) -> tuple[list, list[str]]:
+    """Slot expressions and names (``column=level``, ``column=null``)."""
+    exprs, names = [], []
+    for c, vals in vocab.items():
+        for v in vals:
+            if v is None:
+                exprs.append(indicator(F.col(c).isNull()))
+                names.append(f"{c}=null")
+            else:
+                exprs.append(indicator(F.col(c).cast("string") == F.lit(v)))
+                names.append(f"{c}={v}")
+    return exprs, names

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from steerage.functions.values import indicator, sum_columns
 from steerage.operators import features as feat
+from steerage.operators.features import fit_vocabulary, one_hot_slots
 from steerage.operators.cluster import kmeans_bands
 from steerage.operators.quantiles import exact_quantiles
 from steerage.plans.common_sql import TITLE_SQL, UNION_SQL
@@ -184,27 +185,6 @@ FROM b, s
 ONE_HOT_COLUMNS = ["pclass", "sex", "embarked", "is_alone"]
 
 
-def fit_vocabulary(df: DataFrame, columns) -> dict:
-    """Sorted levels of each column, with None appended when NULL occurs."""
-    levels = feat.fit_levels(df, columns)
-    nulls = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in columns]).first()
-    return {c: levels[c] + ([None] if nulls[c] else []) for c in columns}
-
-
-def one_hot_slots(vocab: dict) -> tuple[list, list[str]]:
-    """Slot expressions and names (``column=level``, ``column=null``)."""
-    exprs, names = [], []
-    for c, vals in vocab.items():
-        for v in vals:
-            if v is None:
-                exprs.append(indicator(F.col(c).isNull()))
-                names.append(f"{c}=null")
-            else:
-                exprs.append(indicator(F.col(c).cast("string") == F.lit(v)))
-                names.append(f"{c}={v}")
-    return exprs, names
-
-
 def one_hot_fit_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vocabularies learned on labelled passengers; both sources encoded, unseen levels all zeros."""
     df = basic_frame(passenger_union_frame(spark, base_dir))
