@@ -30,6 +30,8 @@ SVM_FOLDS = 5
 BOOSTED_FOLDS = 10
 SVM_TRIALS = 50
 BOOSTED_TRIALS = 200
+# Trials of the end-to-end boosted job: each trial is 10 boosted-tree fits.
+BOOSTED_RECIPE_TRIALS = 8
 SEARCH_SEED = 42
 MODEL_SEED = 41
 # Boosted-tree settings used when no search result is given (all inside the space bounds).
@@ -250,7 +252,7 @@ def svm_recipe(spark: SparkSession, base_dir: str, trials: int = SVM_TRIALS, see
     return preds
 
 
-def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_TRIALS,
+def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_RECIPE_TRIALS,
                    seed: int = SEARCH_SEED) -> DataFrame:
     """The whole boosted-trees job: features, split, search, refit, holdout accuracy and CSV export."""
     checkpoint_dir(spark)
