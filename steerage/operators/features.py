@@ -94,12 +94,17 @@ def dummy_columns(levels: dict, prefixes: dict | None = None) -> list:
 
 
 def source_medians(df: DataFrame, columns, source_col: str = "source") -> DataFrame:
-    """Exact median of each column per source: ``source, <col>_median ...``."""
-    out = None
-    for c in columns:
-        m = exact_median(df, c, [source_col]).select(source_col, F.col("median").alias(f"{c}_median"))
-        out = m if out is None else out.join(m, source_col, "full")
-    return out
+    """Exact median of each column per source: ``source, <col>_median ...``.
+
+    The columns are unpivoted first, so one distributed quantile pass covers
+    every (source, column) pair.
+    """
+    long = df.select(source_col, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in columns])).alias("_kv")
+    ).select(source_col, "_kv._c", "_kv._v")
+    med = exact_median(long, "_v", [source_col, "_c"])
+    return med.groupBy(source_col).pivot("_c", list(columns)).agg(F.first("median")).select(
+        source_col, *[F.col(c).alias(f"{c}_median") for c in columns])
 
 
 def fit_vocabulary(df: DataFrame, columns) -> dict:

@@ -71,10 +71,15 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def field(name: str) -> Column:
+def _field_value(name: str) -> Column:
     """The value of a header field in the parsed ``fields`` array (NULL if absent)."""
     pos = F.array_position(F.col("header_fields"), FIELD_NAMES[name])
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+
+
+def field(name: str) -> Column:
+    """The text of a field, from its own column (set by :func:`classify_lines`)."""
+    return F.col(f"f_{name}")
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -89,6 +94,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = lines.join(headers, "file_name", "inner").withColumn("text", strip_cr(F.col("line")))
     well_formed = F.col("text").rlike(LINE)
     df = df.withColumn("fields", F.when(well_formed, split_fields(F.col("text"))))
+    df = df.select("*", *[_field_value(c).alias(f"f_{c}") for c in FIELD_NAMES])
     labelled = F.col("kind") == "labelled"
     ints_ok = F.lit(True)
     for c in INTEGER_FIELDS:
@@ -136,8 +142,12 @@ def resolve_duplicates(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def parse_manifest(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(parsed passengers, quarantined lines, classified lines) of raw export lines."""
-    classified = classify_lines(lines)
+    """(parsed passengers, quarantined lines, classified lines) of raw export lines.
+
+    The classified lines feed three outputs, so they are checkpointed once
+    (to the shared checkpoint folder) instead of being re-derived by each.
+    """
+    classified = classify_lines(lines).checkpoint()
     kept, dups = resolve_duplicates(classified)
     rejected = classified.where(~F.col("status").isin("blank", "header", "valid")).select(
         "line_id", "file_name", "line_no", F.col("status").alias("reason"), "line")
