@@ -41,8 +41,14 @@ def _thresholds(centroids) -> list[float]:
 
 def fit_bands(df: DataFrame, value_col: str, k: int, seed: int) -> dict:
     """Fit k ordered bands of ``value_col``; returns centroids and thresholds."""
+    # The k-means|| start depends on how the values are laid out, so the
+    # distinct values get a fixed layout (hash of the value into a set
+    # number of partitions, sorted within each): the same data and seed then
+    # give the same bands whatever plan produced the column.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-              .groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w"))).checkpoint()
+              .groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("w"))
+              .repartition(parts, "v").sortWithinPartitions("v")).checkpoint()
     distinct = counts.count()
     if distinct == 0:
         return {"centroids": [], "thresholds": []}
