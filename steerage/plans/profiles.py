@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.functions.values import is_missing
+from steerage.operators import features as feat
 from steerage.operators import profile as prof
-from steerage.plans.common_sql import CURRENT_UNLABELLED_SQL, LABELLED_CLEAN_SQL
+from steerage.operators.quantiles import exact_quantiles
+from steerage.plans.common_sql import CURRENT_UNLABELLED_SQL, LABELLED_CLEAN_SQL, UNION_SQL
 from steerage.sources.passengers import (LABELLED, PASSENGER_COLUMNS, UNLABELLED, labelled_passengers,
                                          passenger_union_frame, read_table)
 
@@ -170,3 +172,49 @@ FROM (SELECT passenger_id, 'labelled' AS source, pclass, age, fare, embarked FRO
       SELECT passenger_id, 'unlabelled', pclass, age, fare, embarked FROM ({CURRENT_UNLABELLED_SQL}))
 WHERE age IS NULL OR fare IS NULL OR embarked IS NULL
 """
+
+
+# Tukey's fences: this many interquartile ranges beyond the quartiles.
+FENCE_IQR = 1.5
+
+
+def fare_outlier_report(spark: SparkSession, base_dir: str, fence: float = FENCE_IQR) -> DataFrame:
+    """Passengers whose fare per ticket member lies beyond their class's fences.
+
+    The share is the fare divided by the ticket's passenger count over
+    labelled and current unlabelled passengers; only stored fares count
+    (missing fares and missing tickets are left out, not filled).  The
+    quartiles are exact (interpolated) per class, and a row is reported when
+    its share is below ``q1 - fence * iqr`` or above ``q3 + fence * iqr``.
+    """
+    union = passenger_union_frame(spark, base_dir)
+    counts = feat.ticket_counts(union)
+    shares = (feat.attach_group_count(union, counts).where(F.col("ticket_group_count").isNotNull())
+              .select("passenger_id", "source", "pclass",
+                      (F.col("fare") / F.col("ticket_group_count")).alias("fare_p"))
+              .where(F.col("fare_p").isNotNull()))
+    quartiles = (exact_quantiles(shares, "fare_p", [0.25, 0.75], ["pclass"]).groupBy("pclass")
+                 .agg(F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
+                      F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3")))
+    iqr = F.col("q3") - F.col("q1")
+    fences = quartiles.select("pclass", "q1", "q3", (F.col("q1") - F.lit(fence) * iqr).alias("low_fence"),
+                              (F.col("q3") + F.lit(fence) * iqr).alias("high_fence"))
+    return (shares.join(fences, "pclass")
+            .where((F.col("fare_p") < F.col("low_fence")) | (F.col("fare_p") > F.col("high_fence")))
+            .select("passenger_id", "source", F.col("pclass").cast("int"), "fare_p", "q1", "q3", "low_fence",
+                    "high_fence", F.when(F.col("fare_p") < F.col("low_fence"), "low").otherwise("high").alias("side")))
+
+
+# Rows beyond Tukey's fences of their class's exact fare-share quartiles.
+FARE_OUTLIER_REPORT_SQL = f"""
+WITH u AS ({UNION_SQL}),
+c AS (SELECT ticket, count(*) AS n FROM u WHERE ticket IS NOT NULL GROUP BY ticket),
+s AS (SELECT u.passenger_id, u.source, u.pclass, u.fare / c.n AS fare_p FROM u JOIN c ON u.ticket = c.ticket
+      WHERE u.fare IS NOT NULL),
+q AS (SELECT pclass, quantile_cont(fare_p, 0.25) AS q1, quantile_cont(fare_p, 0.75) AS q3 FROM s GROUP BY pclass),
+f AS (SELECT pclass, q1, q3, q1 - {FENCE_IQR} * (q3 - q1) AS low_fence, q3 + {FENCE_IQR} * (q3 - q1) AS high_fence FROM q)
+SELECT passenger_id, source, CAST(pclass AS INTEGER) AS pclass, fare_p, q1, q3, low_fence, high_fence,
+       CASE WHEN fare_p < low_fence THEN 'low' ELSE 'high' END AS side
+FROM s JOIN f USING (pclass)
+WHERE fare_p < low_fence OR fare_p > high_fence
+"""

@@ -111,3 +111,31 @@ FROM s
 
 
 SCORE_AUC_BY_COLUMN_SQL = _auc_sql()
+
+
+def ticket_group_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival rate of labelled passengers by how many passengers share their ticket.
+
+    Ticket counts cover labelled and current unlabelled passengers together,
+    as in the family features.  Passengers without a ticket form the row
+    with a NULL count.  ``tickets`` is the number of distinct labelled
+    tickets in the row, so a hot ticket shows as one ticket holding many
+    passengers.
+    """
+    fam = family_frame(passenger_union_frame(spark, base_dir)).where(F.col("source") == LABELLED)
+    return (fam.groupBy("ticket_group_count")
+            .agg(F.count_distinct("ticket").alias("tickets"), F.count(F.lit(1)).alias("passengers"),
+                 F.count(F.when(F.col("survived") == 1, 1)).alias("survivors"))
+            .select(F.col("ticket_group_count").cast("long"), F.col("tickets").cast("long"),
+                    F.col("passengers").cast("long"), F.col("survivors").cast("long"),
+                    (F.col("survivors") / F.col("passengers")).alias("rate")))
+
+
+# Survival by ticket group count over labelled passengers.
+TICKET_GROUP_SURVIVAL_SQL = f"""
+WITH f AS ({FAMILY_FEATURES_SQL}), l AS (SELECT passenger_id, survived, ticket FROM ({LABELLED_CLEAN_SQL}))
+SELECT CAST(f.ticket_group_count AS BIGINT) AS ticket_group_count, CAST(count(DISTINCT l.ticket) AS BIGINT) AS tickets,
+       CAST(count(*) AS BIGINT) AS passengers, CAST(count(*) FILTER (WHERE survived = 1) AS BIGINT) AS survivors,
+       count(*) FILTER (WHERE survived = 1) / count(*) AS rate
+FROM l JOIN f USING (passenger_id) GROUP BY f.ticket_group_count
+"""
