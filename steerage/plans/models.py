@@ -209,7 +209,7 @@ def model_save_reload(spark: SparkSession, base_dir: str, params: dict | None =
     """Fit the SVM pipeline from raw columns, save it, reload it, and score with both copies."""
     checkpoint_dir(spark)
     params = params or {"C": 1.0, "kernel": "linear"}
-    model = fit_svm_pipeline(_labelled_rows(spark, base_dir), params)
+    model = fit_svm_pipeline(_labelled_rows(spark, base_dir).checkpoint(), params)
     path = save_model(spark, model, folder or new_work_dir(spark, "svm_pipeline"), params)
     reloaded = PipelineModel.load(path)
     current = unlabelled_current(spark, base_dir).checkpoint()
@@ -224,8 +224,8 @@ def score_unlabelled_batch(spark: SparkSession, base_dir: str, model_path: str |
     checkpoint_dir(spark)
     if model_path is None:
         folder = new_work_dir(spark, "svm_pipeline")
-        model_path = save_model(spark, fit_svm_pipeline(_labelled_rows(spark, base_dir), {"C": 1.0, "kernel": "linear"}),
-                                folder)
+        model_path = save_model(spark, fit_svm_pipeline(_labelled_rows(spark, base_dir).checkpoint(),
+                                                        {"C": 1.0, "kernel": "linear"}), folder)
     model = PipelineModel.load(model_path)
     preds = score_raw(model, unlabelled_current(spark, base_dir))
     return write_table(preds, out_path or new_work_dir(spark, "predictions"))
