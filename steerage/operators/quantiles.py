@@ -47,6 +47,10 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=()) -> Data
     cond = (F.col("_at") >= F.col("_cum") - F.col("_cnt")) & (F.col("_at") < F.col("_cum"))
     for c in g:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_r_{c}"))
+    if not g:
+        # No group: at most two target positions per probability, so the
+        # range join broadcasts them and streams the distinct values.
+        targets = F.broadcast(targets)
     matched = targets.join(right, on=cond, how="inner")
     picked = matched.groupBy(*g, "p", "n", "_lo", "_hi", "_frac").agg(
         F.first(F.when(F.col("_at") == F.col("_lo"), F.col("_v")), ignorenulls=True).alias("_vlo"),
