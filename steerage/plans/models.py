@@ -20,8 +20,8 @@ from steerage.plans.feature_tables import GROUP_FEATURES, build_group_features,
 from steerage.plans.splits import HOLDOUT_FRACTION, HOLDOUT_SEED
 from steerage.plans.submissions import export_predictions_csv
 from steerage.session import checkpoint_dir, new_work_dir
-from steerage.sources.passengers import (LABELLED, UNLABELLED, labelled_passengers, passenger_union_frame,
-                                         read_table, unlabelled_current)
+from steerage.sources.passengers import (LABELLED, UNLABELLED, clean_floats, labelled_passengers,
+                                         passenger_union_frame, read_table, unlabelled_current)
 from steerage.sources.store import write_table
 
 log = logging.getLogger(__name__)
@@ -272,3 +272,26 @@ def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_REC
     preds = write_table(preds, f"{run}/predictions")
     export_predictions_csv(preds, f"{run}/submission")
     return preds
+
+
+def prediction_share_by_receipt_hour(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Share of predicted survivors among the feed's versions, per hour of receipt.
+
+    Every distinct version ``(passenger_id, received_at)`` of the unlabelled
+    feed is scored with the saved scoring pipeline (fitted on labelled rows
+    when no path is given), so a shift in what arrives - or in how the model
+    sees it - shows as a change in the hourly share.
+    """
+    checkpoint_dir(spark)
+    if model_path is None:
+        model_path = save_model(spark, fit_svm_pipeline(_labelled_rows(spark, base_dir).checkpoint(),
+                                                        {"C": 1.0, "kernel": "linear"}),
+                                new_work_dir(spark, "svm_pipeline"))
+    model = PipelineModel.load(model_path)
+    versions = clean_floats(read_table(spark, base_dir, "passengers_unlabelled")
+                            .dropDuplicates(["passenger_id", "received_at"]))
+    scored = model.transform(versions).select("received_at", F.col("prediction").cast("int").alias("survived"))
+    return (scored.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("versions"), F.sum("survived").alias("predicted_survivors"))
+            .select("hour_start", F.col("versions").cast("long"), F.col("predicted_survivors").cast("long"),
+                    (F.col("predicted_survivors") / F.col("versions")).alias("share")))

@@ -126,3 +126,16 @@ def test_saved_pipeline_scores_identically(spark, sf001):
     out = jobs.model_save_reload(spark, sf001).toPandas()
     assert out.passenger_id.is_unique and (out.survived == out.survived_reloaded).all()
     assert set(out.survived) <= {0, 1}
+
+
+def test_prediction_share_by_receipt_hour(spark, sf001, duck001):
+    got = jobs.prediction_share_by_receipt_hour(spark, sf001).toPandas().sort_values("hour_start")
+    want = duck001.sql("""SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS versions
+                          FROM (SELECT DISTINCT passenger_id, received_at FROM passengers_unlabelled)
+                          GROUP BY 1 ORDER BY 1""").df()
+    assert list(got.columns) == ["hour_start", "versions", "predicted_survivors", "share"]
+    assert len(got) == len(want) and (got.versions.to_numpy() == want.versions.to_numpy()).all()
+    assert ((got.predicted_survivors >= 0) & (got.predicted_survivors <= got.versions)).all()
+    assert np.allclose(got.share, got.predicted_survivors / got.versions)
+    # Some hours predict survivors and the model does not call everyone a survivor.
+    assert 0 < got.predicted_survivors.sum() < got.versions.sum()
