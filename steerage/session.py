@@ -42,7 +42,21 @@ def build_session(master: str | None = None, app_name: str = "steerage",
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    share_package(session)
+    return session
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where it was imported from.
+
+    That is enough for workers that see the same disk; a cluster gets the
+    package with ``--py-files``.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, known]))
 
 
 def _is_local(spark: SparkSession) -> bool:
