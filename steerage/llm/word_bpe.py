@@ -10,6 +10,7 @@ pieces, which is as long as the vocabulary.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,14 @@ from steerage.llm.tables import read_table
 from steerage.llm.word_exchange import ask_owners, chunk_documents, text_bytes, with_answers
 
 VOCABULARY = "word_bpe_49k.json"
+WORDS_AT_ONCE = 5000
 ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("n_tokens", pa.int64())])
 
 
+@lru_cache(1)
 def _tokenizer(vocabulary: bytes):
+    """One tokenizer for each Python worker; its threads would only take memory from other tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_buffer(vocabulary)
@@ -45,8 +50,11 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(words: list[bytes], counts: np.ndarray) -> list[bytes]:
-        found = _tokenizer(vocabulary.value).encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [" ".join(map(str, x.ids)).encode() for x in found]
+        tokenizer, out = _tokenizer(vocabulary.value), []
+        for start in range(0, len(words), WORDS_AT_ONCE):  # an encoding holds much besides the ids
+            some = [w.decode() for w in words[start:start + WORDS_AT_ONCE]]
+            out += [" ".join(map(str, x.ids)).encode() for x in tokenizer.encode_batch(some, add_special_tokens=False)]
+        return out
 
     def join(ids, marks, lengths, codes, words, answers):
         numbers = np.array([np.array(x.split(), "<u4").tobytes() for x in answers] or [b""], object)
@@ -56,7 +64,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 
     chunks = chunk_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"),
                                          F.lit(False).alias("mark")))
-    return with_answers(chunks, ask_owners(chunks, encode), join, ENCODED)
+    return with_answers(chunks, ask_owners(chunks, encode, with_words=False), join, ENCODED)
 
 
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from steerage.llm.tables import shuffle_partitions, stored
+from steerage.llm.tables import shared_path, shuffle_partitions
 
 CHUNK_BYTES = 16 << 20
 CHUNK_SCHEMA = ("chunk long, owner long, ids array<long>, marks array<boolean>, lengths array<long>, codes binary, "
@@ -83,6 +83,7 @@ class _Chunk:
         ends = np.cumsum(np.bincount(owner, minlength=owners))
         for k, some in enumerate(np.split(by_owner, ends[:-1])):
             if len(some):
+                some = np.array(sorted(some.tolist(), key=words.__getitem__))  # neighbours alike compress well
                 yield {"chunk": number, "owner": k, "codes": pack(some), "counts": pack(counts[some]),
                        "words": pack_words([words[i] for i in some])}
 
@@ -110,7 +111,20 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
         if chunk.ids:
             yield pa.RecordBatch.from_pylist(list(chunk.rows(number, owners)), ARROW_SCHEMA)
 
-    return stored(docs.select("doc_id", "mark", "text").mapInArrow(chunked, CHUNK_SCHEMA), "chunks")
+    return _in_buckets(docs.select("doc_id", "mark", "text").mapInArrow(chunked, CHUNK_SCHEMA), owners)
+
+
+def _in_buckets(chunks: DataFrame, buckets: int) -> DataFrame:
+    """Store the chunks in buckets, so that they need no shuffle when they meet their answers.
+
+    The table's entry in the catalog is only needed to read the buckets; its files stay.
+    """
+    spark, path = chunks.sparkSession, shared_path(chunks.sparkSession, "chunks")
+    name = "chunks_" + path[-12:]
+    chunks.write.bucketBy(buckets, "chunk").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def gather_words(messages: pd.DataFrame) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
@@ -130,8 +144,9 @@ def word_messages(chunks: DataFrame) -> DataFrame:
     return chunks.where("owner is not null").select("owner", "chunk", "codes", "words", "counts")
 
 
-def ask_owners(chunks: DataFrame, answer: Callable[[list[bytes], np.ndarray], list[bytes]]) -> DataFrame:
-    """Answer all messages: (chunk, codes, words, answers).
+def ask_owners(chunks: DataFrame, answer: Callable[[list[bytes], np.ndarray], list[bytes]],
+               with_words: bool = True) -> DataFrame:
+    """Answer all messages: (chunk, codes, words, answers).  ``words`` are null without ``with_words``.
 
     ``answer`` gets distinct words and their counts over the corpus, and
     returns one answer for each word, without line ends.
@@ -140,7 +155,7 @@ def ask_owners(chunks: DataFrame, answer: Callable[[list[bytes], np.ndarray], li
         words, counts, places = gather_words(pdf)
         answers = answer(words, counts)
         packed = [pack_words([answers[i] for i in place]) for place in places]
-        return pdf[["chunk", "codes", "words"]].assign(answers=packed)
+        return pdf[["chunk", "codes", "words"]].assign(answers=packed, **({} if with_words else {"words": None}))
 
     return word_messages(chunks).groupBy("owner").applyInPandas(
         answered, "chunk long, codes binary, words binary, answers binary")
@@ -150,14 +165,15 @@ def with_answers(chunks: DataFrame, answers: DataFrame, finish: Callable, schema
     """Bring chunks and answers together.
 
     ``finish(ids, marks, lengths, codes, words, answers)`` gets the documents
-    of a chunk as one sequence of ``codes`` that index ``words`` and
-    ``answers``, and yields columns of ``schema`` by name.
+    of a chunk as one sequence of ``codes`` that index ``words`` (if they were
+    asked for) and ``answers``, and yields columns of ``schema`` by name.
     """
     def finished(documents: pa.Table, replies: pa.Table) -> pa.Table:
         words, found, out = {}, {}, []
         for row in replies.to_pylist():
             codes = unpack(row["codes"]).tolist()
-            words.update(zip(codes, unpack_words(row["words"])))
+            if row["words"] is not None:
+                words.update(zip(codes, unpack_words(row["words"])))
             found.update(zip(codes, unpack_words(row["answers"])))
         for row in documents.to_pylist():
             out.extend(finish(row["ids"], row["marks"], np.array(row["lengths"], np.int64), unpack(row["codes"]),
