@@ -1,19 +1,15 @@
-"""Shared fixtures: a local Spark session, the table folders and a DuckDB
-connection with the tables registered as views under their names."""
+"""Helpers of the tests: the tables in DuckDB and row-by-row comparison."""
 
 from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
 
-from steerage.session import build_session
-
 PROJECT_TABLES = ["passengers_labelled", "passengers_unlabelled", "manifest_lines", "search_space", "submissions"]
 
 
@@ -24,26 +20,6 @@ def data_root() -> str:
     return root
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", app_name="steerage-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "8g"})
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="steerage-test-ckpt-"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
 def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
@@ -52,11 +28,6 @@ def duck_for(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-@pytest.fixture(scope="session")
-def duck001(sf001):
-    return duck_for(sf001)
-
-
 def _norm(value, places):
     if value is None or value is pd.NA or value is pd.NaT:
         return None

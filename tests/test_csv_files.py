@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from steerage.plans import features, titles
 from steerage.sources.csv_files import CSV_HEADER, load_passenger_csv, read_passenger_csv
 

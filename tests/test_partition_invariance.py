@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from test_reference_sql import CASES
 
 # Jobs built on distributed running counts, exact quantiles, rank windows or
