@@ -57,7 +57,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
         return out
 
     def join(ids, marks, lengths, codes, words, answers):
-        numbers = np.array([np.array(x.split(), "<u4").tobytes() for x in answers] or [b""], object)
+        numbers = np.array([*(np.array(x.split(), "<u4").tobytes() for x in answers), None], object)
         ends = np.cumsum(lengths)
         data = [b"".join(numbers[codes[start:end]].tolist()) for start, end in zip(ends - lengths, ends)]
         yield {"doc_id": ids, "ids": data, "n_tokens": [len(x) // 4 for x in data]}

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from steerage.llm.tables import shared_path, shuffle_partitions
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 12 << 20
 CHUNK_SCHEMA = ("chunk long, owner long, ids array<long>, marks array<boolean>, lengths array<long>, codes binary, "
                 "words binary, counts binary")
 ARROW_SCHEMA = pa.schema([
@@ -101,15 +101,17 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
         from pyspark import TaskContext
 
         number, chunk = TaskContext.get().partitionId() << 32, _Chunk()
-        for batch in batches:
-            for doc_id, mark, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "mark", "text"))):
+        slices = (batch.slice(at, 200) for batch in batches for at in range(0, len(batch), 200))  # few texts at once
+        for some in slices:
+            for doc_id, mark, text in zip(*(some.column(c).to_pylist() for c in ("doc_id", "mark", "text"))):
                 chunk.add(doc_id, mark, text)
                 if chunk.size >= CHUNK_BYTES:
                     for row in chunk.rows(number, owners):
                         yield pa.RecordBatch.from_pylist([row], ARROW_SCHEMA)
                     number, chunk = number + 1, _Chunk()
         if chunk.ids:
-            yield pa.RecordBatch.from_pylist(list(chunk.rows(number, owners)), ARROW_SCHEMA)
+            for row in chunk.rows(number, owners):
+                yield pa.RecordBatch.from_pylist([row], ARROW_SCHEMA)
 
     return _in_buckets(docs.select("doc_id", "mark", "text").mapInArrow(chunked, CHUNK_SCHEMA), owners)
 
@@ -169,15 +171,16 @@ def with_answers(chunks: DataFrame, answers: DataFrame, finish: Callable, schema
     asked for) and ``answers``, and yields columns of ``schema`` by name.
     """
     def finished(documents: pa.Table, replies: pa.Table) -> pa.Table:
-        words, found, out = {}, {}, []
-        for row in replies.to_pylist():
-            codes = unpack(row["codes"]).tolist()
+        replies, out = [(unpack(row["codes"]), row) for row in replies.to_pylist()], []
+        size = sum(len(codes) for codes, _ in replies)
+        words, found = np.empty(size, object), np.empty(size, object)
+        for codes, row in replies:
             if row["words"] is not None:
-                words.update(zip(codes, unpack_words(row["words"])))
-            found.update(zip(codes, unpack_words(row["answers"])))
+                words[codes] = unpack_words(row["words"])
+            found[codes] = unpack_words(row["answers"])
         for row in documents.to_pylist():
             out.extend(finish(row["ids"], row["marks"], np.array(row["lengths"], np.int64), unpack(row["codes"]),
-                              [words[i] for i in range(len(words))], [found[i] for i in range(len(found))]))
+                              words, found))
         return pa.concat_tables([pa.Table.from_pydict(x, schema) for x in out] or [schema.empty_table()])
 
     documents = chunks.where("owner is null").select("chunk", "ids", "marks", "lengths", "codes")
