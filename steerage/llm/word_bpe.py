@@ -70,15 +70,16 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     """Add ``decoded`` to ``encoded``: the pieces of its ``ids``, as the vocabulary's library joins them."""
     with open(vocabulary_file, "rb") as file:
-        vocabulary = encoded.sparkSession.sparkContext.broadcast(file.read())
+        tokenizer = _tokenizer(file.read())
+    names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
+    table = encoded.sparkSession.sparkContext.broadcast(names)
     columns = encoded.columns
 
     def decode(batches):
-        tokenizer = _tokenizer(vocabulary.value)
-        pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], object)
+        pieces = np.array(table.value, object)
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                some = batch.slice(start, 500)
+            for start in range(0, len(batch), 100):
+                some = batch.slice(start, 100)
                 texts = [" ".join(pieces[np.frombuffer(ids, "<u4")].tolist())
                          for ids in some.column("ids").to_pylist()]
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*columns, "decoded"])

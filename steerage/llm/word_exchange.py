@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from steerage.llm.tables import shared_path, shuffle_partitions
 
 CHUNK_BYTES = 12 << 20
+ROWS_AT_ONCE = 500  # whole documents to a worker; the default of 10,000 may be hundreds of megabytes
 CHUNK_SCHEMA = ("chunk long, owner long, ids array<long>, marks array<boolean>, lengths array<long>, codes binary, "
                 "words binary, counts binary")
 ARROW_SCHEMA = pa.schema([
@@ -96,6 +97,7 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
     words, the others documents.
     """
     owners = shuffle_partitions(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
 
     def chunked(batches):
         from pyspark import TaskContext
