@@ -42,7 +42,7 @@ def roc_auc(df: DataFrame, score: str, label: str, group_cols=(), positive=1) ->
                                      F.sum("_p").alias("positives"), F.sum("_n").alias("negatives"),
                                      F.sum(wins).alias("_wins"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("_wins") / (F.col("positives") * F.col("negatives")))
+                 F.col("_wins") / (F.col("positives").cast("double") * F.col("negatives")))
     return totals.select(*g, F.col("passengers").cast("long"), F.col("positives").cast("long"), auc.alias("auc"))
 
 

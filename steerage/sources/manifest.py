@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: a quoted field (doubled quotes inside) or an unquoted run
-# without commas or quotes.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# without commas or quotes.  Possessive repeats keep long fields off the stack.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*)'
 # A whole well-formed line: fields separated by commas.
 LINE = rf"^{FIELD}(?:,{FIELD})*$"
 # Each field with the comma (or line start) before it.

@@ -16,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SNAPSHOT = re.compile(r"^snapshot=(\d{6})$")
+_SNAPSHOT = re.compile(r"^snapshot=(\d{6,})$")
 
 
 def _local(path: str) -> str:

@@ -63,7 +63,8 @@ ROW_KEY = "row_key"
 
 def _row_key(cols) -> F.Column:
     """A key of the whole row (NULL and NaN included) for exact-repeat checks."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
 
 
 def collect_arrivals(stream: DataFrame, store_dir: str, checkpoint: str) -> str:

@@ -16,8 +16,8 @@ from steerage.sources.csv_files import CSV_HEADER, load_passenger_csv, read_pass
 # Made-up rows in the export format: a quoted comma, doubled quotes, empty fields.
 SAMPLE = (
     "PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
-    '1,0,3,"Braund, Mr. Owen Harris",male,22,1,0,A/5 21171,7.25,,S\n'
-    '2,1,1,"Cumings, Mrs. John Bradley (Florence Briggs ""Flo"" Thayer)",female,,1,0,PC 17599,71.2833,C85,\n'
+    '1,0,3,"Tarnwick, Mr. Edric Lowell",male,22,1,0,ZQ 40417,9.5,,S\n'
+    '2,1,1,"Ostermoor, Mrs. Hale Quill (Wilda Fenn ""Wren"" Sable)",female,,1,0,PC 9900417,64.125,C85,\n'
 )
 
 
@@ -31,9 +31,9 @@ def write(folder: str, name: str, text: str) -> str:
 def test_quoting_and_missing_fields(spark):
     folder = tempfile.mkdtemp(prefix="steerage-csv-")
     rows = read_passenger_csv(spark, write(folder, "train.csv", SAMPLE)).orderBy("passenger_id").collect()
-    assert rows[0]["name"] == "Braund, Mr. Owen Harris" and rows[0]["cabin"] is None and rows[0]["age"] == 22.0
-    assert rows[1]["name"] == 'Cumings, Mrs. John Bradley (Florence Briggs "Flo" Thayer)'
-    assert rows[1]["age"] is None and rows[1]["embarked"] is None and rows[1]["fare"] == pytest.approx(71.2833)
+    assert rows[0]["name"] == "Tarnwick, Mr. Edric Lowell" and rows[0]["cabin"] is None and rows[0]["age"] == 22.0
+    assert rows[1]["name"] == 'Ostermoor, Mrs. Hale Quill (Wilda Fenn "Wren" Sable)'
+    assert rows[1]["age"] is None and rows[1]["embarked"] is None and rows[1]["fare"] == pytest.approx(64.125)
 
 
 def test_wrong_header_is_rejected(spark):

@@ -130,3 +130,12 @@ def test_load_merge_is_idempotent(spark, sf001, tmp_path):
     second = manifest.merge_parsed(spark, parsed, labelled, unlabelled).toPandas().set_index("target")
     assert (second.inserted == 0).all() and (second.updated == 0).all()
     assert (second.unchanged == first.parsed).all()
+
+
+def test_long_quoted_fields_match(spark):
+    """Made-up lines with fields far longer than a stack of matches would hold."""
+    from steerage.sources.manifest import LINE
+
+    lines = [('1,"' + "x" * 100_000 + '",2',), ('1,"' + '""' * 50_000 + '",2',), ('1,"open,2',)]
+    found = spark.createDataFrame(lines, "line string").selectExpr("line", "length(line) n")
+    assert [row[0] for row in found.select(found.line.rlike(LINE)).collect()] == [True, True, False]
