@@ -20,7 +20,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_STEPS = 300
+START_STEPS = 300  # of the start only; the steps after it go on until the bands are stable
 
 
 def band_of(value: Column, thresholds) -> Column:
@@ -54,10 +54,10 @@ def fit_bands(df: DataFrame, value_col: str, k: int, seed: int) -> dict:
         return {"centroids": [], "thresholds": []}
     k_eff = min(k, distinct)
     vec = VectorAssembler(inputCols=["v"], outputCol="features").transform(counts)
-    model = KMeans(k=k_eff, seed=seed, maxIter=MAX_STEPS, weightCol="w", featuresCol="features").fit(vec)
+    model = KMeans(k=k_eff, seed=seed, maxIter=START_STEPS, weightCol="w", featuresCol="features").fit(vec)
     centroids = sorted(float(c[0]) for c in model.clusterCenters())
     previous = None
-    for _ in range(MAX_STEPS):
+    while True:
         stats = (counts.withColumn("b", band_of(F.col("v"), _thresholds(centroids)))
                  .groupBy("b").agg(F.sum(F.col("v") * F.col("w")).alias("s"), F.sum("w").alias("n"),
                                    F.min("v").alias("lo"), F.max("v").alias("hi"))

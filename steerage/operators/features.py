@@ -4,8 +4,9 @@ median fills.
 Group counts are computed as an aggregate joined back on the key, never as
 a window over the key: one ticket may hold a tenth of all passengers, and a
 keyed window would put all of them in one task.  The aggregate is combined
-map-side; the join back is an ordinary shuffle join whose skewed partition
-adaptive execution splits.
+map-side and stored: a count table read back is either broadcast, being
+small, or shuffled for the join, whose skewed partition adaptive execution
+then splits.  Joined straight from the aggregate it could do neither.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from steerage.functions.values import indicator, per_member_share, sum_columns
 from steerage.operators.quantiles import exact_median
+from steerage.session import new_work_dir
+from steerage.sources.store import write_table
 
 # Above this many levels an indicator encoding is refused: the level list is
 # collected to the driver and becomes one column per level.
@@ -34,7 +37,9 @@ def ticket_counts(union: DataFrame, key: str = "ticket") -> DataFrame:
 def attach_group_count(df: DataFrame, counts: DataFrame, key: str = "ticket",
                        count_col: str = "passengers", out_col: str = "ticket_group_count") -> DataFrame:
     """Give every row the size of its key's group (NULL for a NULL key)."""
-    return df.join(counts.select(key, F.col(count_col).cast("long").alias(out_col)), on=key, how="left")
+    sizes = write_table(counts.select(key, F.col(count_col).cast("long").alias(out_col)),
+                        new_work_dir(df.sparkSession, "group_counts"))
+    return df.join(sizes, on=key, how="left")
 
 
 def class_share_median(df: DataFrame, share_col: str = "fare_p", class_col: str = "pclass",

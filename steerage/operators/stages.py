@@ -62,10 +62,11 @@ class MedianFill(Estimator, HasInputCols, _Saveable):
         self._set(**self._input_kwargs)
 
     def _fit(self, df: DataFrame) -> MedianFillModel:
-        fills = {}
-        for c in self.getInputCols():
-            row = exact_median(df, c).first()
-            fills[c] = None if row is None else row["median"]
+        cols = self.getInputCols()
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])).alias("kv")).select("kv.*")
+        medians = {r["c"]: r["median"] for r in exact_median(long, "v", ["c"]).collect()}
+        fills = {c: medians.get(c) for c in cols}
         return MedianFillModel(inputCols=self.getInputCols(), fills=json.dumps(fills))
 
 
@@ -194,6 +195,19 @@ class AssembleFeatures(Transformer, HasInputCols, HasOutputCol, _Saveable):
         return df.withColumn(self.getOutputCol(), array_to_vector(F.concat(*parts)))
 
 
+def fourier_map(seed: int, gamma: float, dim: int):
+    """The random Fourier features of a seed: a function from rows to ``dim`` columns.
+
+    It uses numpy only and is shipped whole, so executors need nothing else.
+    """
+    def features(x: np.ndarray) -> np.ndarray:
+        rng = np.random.default_rng(seed)
+        w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(x.shape[1], dim))
+        b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
+        return np.sqrt(2.0 / dim) * np.cos(x @ w + b)
+    return features
+
+
 class RandomFourierModel(Model, HasInputCol, HasOutputCol, HasSeed, _Saveable):
     gamma = Param(Params._dummy(), "gamma", "kernel width", typeConverter=TypeConverters.toFloat)
     numFeatures = Param(Params._dummy(), "numFeatures", "output dimension", typeConverter=TypeConverters.toInt)
@@ -205,19 +219,13 @@ class RandomFourierModel(Model, HasInputCol, HasOutputCol, HasSeed, _Saveable):
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        seed, gamma = self.getOrDefault(self.seed), self.getOrDefault(self.gamma)
-        dim, d_in = self.getOrDefault(self.numFeatures), self.getOrDefault(self.inputDim)
+        features = fourier_map(self.getOrDefault(self.seed), self.getOrDefault(self.gamma),
+                               self.getOrDefault(self.numFeatures))
+        d_in = self.getOrDefault(self.inputDim)
 
-        # The UDF body uses numpy only, so executors need nothing but numpy
-        # and pandas; the weights are regenerated from the seed in each task.
         @F.pandas_udf(T.ArrayType(T.DoubleType()))
         def fourier(xs: pd.Series) -> pd.Series:
-            rng = np.random.default_rng(seed)
-            w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(d_in, dim))
-            b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
-            x = np.stack(xs.to_numpy()) if len(xs) else np.zeros((0, d_in))
-            z = np.sqrt(2.0 / dim) * np.cos(x @ w + b)
-            return pd.Series(list(z))
+            return pd.Series(list(features(np.stack(xs.to_numpy()) if len(xs) else np.zeros((0, d_in)))))
 
         return df.withColumn(self.getOutputCol(),
                              array_to_vector(fourier(vector_to_array(F.col(self.getInputCol())))))

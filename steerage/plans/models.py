@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from steerage.operators import evaluate, models, stages, tuning
 from steerage.operators.space import load_space
+from steerage.operators.svm_search import FoldScorer
 from steerage.plans.feature_tables import GROUP_FEATURES, build_group_features, build_svm_matrix
 from steerage.plans.splits import HOLDOUT_FRACTION, HOLDOUT_SEED
 from steerage.plans.submissions import export_predictions_csv
@@ -30,8 +31,6 @@ SVM_FOLDS = 5
 BOOSTED_FOLDS = 10
 SVM_TRIALS = 50
 BOOSTED_TRIALS = 200
-# Trials of the end-to-end boosted job: each trial is 10 boosted-tree fits.
-BOOSTED_RECIPE_TRIALS = 8
 SEARCH_SEED = 42
 MODEL_SEED = 41
 # Boosted-tree settings used when no search result is given (all inside the space bounds).
@@ -141,23 +140,26 @@ def run_search(spark: SparkSession, space_table: DataFrame, space_name: str, row
     space = load_space(space_table, space_name)
     if space_name == "svm":
         k = k or SVM_FOLDS
-        pre, build, metric = models.svm_preprocessing(), models.svm_classifier, "accuracy"
+        pre = models.svm_preprocessing()
         for p in space:
             if p.name not in models.SVM_PARAMS:
                 raise ValueError(f"parameter {p.name} is unknown to the SVM")
     elif space_name == "boosted":
         k = k or BOOSTED_FOLDS
         pre = [models.assemble_columns(GROUP_FEATURES)]
-        build, metric = (lambda params: models.boosted_classifier(params, MODEL_SEED)), "roc_auc"
         models.boosted_params({p.name: (p.low if p.low is not None else 0.0) for p in space})
     else:
         raise ValueError(f"no model for space {space_name}")
     folds = tuning.prepare_folds(_with_folds(rows, k), pre, k)
-    with ThreadPoolExecutor(max_workers=tuning.PARALLEL_FOLDS) as fold_pool:
-        def evaluate_fn(params):
-            results = tuning.cross_validate(folds, build(params), metric, fold_pool)
+    if space_name == "svm":
+        return space, tuning.trials_frame(spark, tuning.search(space, FoldScorer(folds), trials, seed))
+    with (ThreadPoolExecutor(max_workers=tuning.PARALLEL_FOLDS) as fold_pool,
+          ThreadPoolExecutor(max_workers=tuning.PARALLEL_TRIALS) as trial_pool):
+        def score(params):
+            classifier = models.boosted_classifier(params, MODEL_SEED)
+            results = tuning.cross_validate(folds, classifier, "roc_auc", fold_pool)
             return sum(s for _, _, s in results) / len(results)
-        records = tuning.search(space, evaluate_fn, trials, seed)
+        records = tuning.search(space, lambda batch: list(trial_pool.map(score, batch)), trials, seed)
     return space, tuning.trials_frame(spark, records)
 
 
@@ -213,9 +215,9 @@ def model_save_reload(spark: SparkSession, base_dir: str, params: dict | None =
     path = save_model(spark, model, folder or new_work_dir(spark, "svm_pipeline"), params)
     reloaded = PipelineModel.load(path)
     current = unlabelled_current(spark, base_dir).checkpoint()
-    a = score_raw(model, current)
-    b = score_raw(reloaded, current).withColumnRenamed("survived", "survived_reloaded")
-    return a.join(b, "passenger_id", "inner")
+    first = model.transform(current).select(*current.columns, F.col("prediction").cast("int").alias("_survived"))
+    return reloaded.transform(first).select("passenger_id", F.col("_survived").alias("survived"),
+                                            F.col("prediction").cast("int").alias("survived_reloaded"))
 
 
 def score_unlabelled_batch(spark: SparkSession, base_dir: str, model_path: str | None = None,
@@ -252,7 +254,7 @@ def svm_recipe(spark: SparkSession, base_dir: str, trials: int = SVM_TRIALS, see
     return preds
 
 
-def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_RECIPE_TRIALS,
+def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_TRIALS,
                    seed: int = SEARCH_SEED) -> DataFrame:
     """The whole boosted-trees job: features, split, search, refit, holdout accuracy and CSV export."""
     checkpoint_dir(spark)

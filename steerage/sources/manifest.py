@@ -25,13 +25,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted field (doubled quotes inside) or an unquoted run
-# without commas or quotes.  Possessive repeats keep long fields off the stack.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*)'
+# One CSV field: text without commas and closed quotes, in which commas may stand
+# (a doubled quote closes one pair and opens the next).  Possessive repeats keep
+# long fields off the stack.
+FIELD = r'(?:[^,"]++|"[^"]*+")*+'
 # A whole well-formed line: fields separated by commas.
-LINE = rf"^{FIELD}(?:,{FIELD})*$"
-# Each field with the comma (or line start) before it.
-FIELD_AT = rf"(?:^|,)({FIELD})"
+LINE = rf"^{FIELD}(?:,{FIELD})*+$"
+# Each field with the comma before it; the line's first field is given one.
+FIELD_AT = rf",({FIELD})"
+# A field that is quoted as a whole.
+QUOTED = r'^"(?:[^"]++|"")*+"$'
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
@@ -40,6 +43,8 @@ FIELD_NAMES = {"passenger_id": "passengerid", "survived": "survived", "pclass":
                "sex": "sex", "age": "age", "sibsp": "sibsp", "parch": "parch", "ticket": "ticket",
                "fare": "fare", "cabin": "cabin", "embarked": "embarked"}
 INTEGER_FIELDS = ["passenger_id", "pclass", "sibsp", "parch"]
+# Integers of any size are compared with the values allowed; these are stored, so they must fit.
+STORED_INTEGERS = {"passenger_id": "long", "sibsp": "int", "parch": "int"}
 DECIMAL_FIELDS = ["age", "fare"]
 PARSED_COLUMNS = ["passenger_id", "survived", "pclass", "name", "sex", "age", "sibsp", "parch", "ticket", "fare",
                   "cabin", "embarked", "file_name", "line_no"]
@@ -62,10 +67,10 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """Field values of a well-formed line: unquoted, doubled quotes undone, empty as NULL."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_AT), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_AT), 1)
 
     def unquote(f):
-        inner = F.when(f.startswith('"'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')) \
+        inner = F.when(f.startswith('"') & f.rlike(QUOTED), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')) \
             .otherwise(f)
         return F.when(inner == "", F.lit(None).cast("string")).otherwise(inner)
     return F.transform(raw, unquote)
@@ -99,6 +104,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ints_ok = F.lit(True)
     for c in INTEGER_FIELDS:
         ints_ok = ints_ok & F.coalesce(field(c).rlike(INTEGER), F.lit(False))
+    for c, kind in STORED_INTEGERS.items():
+        ints_ok = ints_ok & field(c).try_cast(kind).isNotNull()
     ints_ok = ints_ok & (~labelled | F.coalesce(field("survived").rlike(INTEGER), F.lit(False)))
     decs_ok = F.lit(True)
     for c in DECIMAL_FIELDS:
@@ -108,8 +115,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(~well_formed, F.lit("open_quote"))
               .when(F.size("fields") != F.size("header_fields"), F.lit("field_count"))
               .when(~(ints_ok & decs_ok), F.lit("bad_number"))
-              .when(~field("pclass").try_cast("long").isin(1, 2, 3), F.lit("bad_class"))
-              .when(labelled & ~field("survived").try_cast("long").isin(0, 1), F.lit("bad_label"))
+              .when(~F.coalesce(field("pclass").try_cast("long").isin(1, 2, 3), F.lit(False)), F.lit("bad_class"))
+              .when(labelled & ~F.coalesce(field("survived").try_cast("long").isin(0, 1), F.lit(False)),
+                    F.lit("bad_label"))
               .when(~F.coalesce(field("sex").isin(SEXES), F.lit(False)), F.lit("bad_sex"))
               .otherwise(F.lit("valid")))
     return df.withColumn("status", status)

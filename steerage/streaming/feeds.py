@@ -174,7 +174,7 @@ def ingest_manifest(stream: DataFrame, store_root: str, checkpoint: str) -> tupl
         fresh = batch.join(seen.select("line_id"), "line_id", "left_anti").checkpoint()
         files = fresh.select("file_name").distinct()
         # Classify against all lines of the touched files so each has its header.
-        context = seen.join(F.broadcast(files), "file_name", "left_semi").unionByName(fresh)
+        context = seen.join(files, "file_name", "left_semi").unionByName(fresh)
         classified = classify_lines(context).join(fresh.select("line_id"), "line_id", "left_semi")
         rejected = classified.where(~F.col("status").isin("blank", "header", "valid")).select(
             "line_id", "file_name", "line_no", F.col("status").alias("reason"), "line")

@@ -139,3 +139,27 @@ def test_long_quoted_fields_match(spark):
     lines = [('1,"' + "x" * 100_000 + '",2',), ('1,"' + '""' * 50_000 + '",2',), ('1,"open,2',)]
     found = spark.createDataFrame(lines, "line string").selectExpr("line", "length(line) n")
     assert [row[0] for row in found.select(found.line.rlike(LINE)).collect()] == [True, True, False]
+
+
+def test_every_odd_line_is_parsed_or_quarantined(spark):
+    """Made-up lines: numbers that do not fit, an empty first field, and quotes inside a bare field."""
+    from steerage.sources.manifest import parse_manifest
+
+    header = "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked"
+    texts = [header,
+             '1,3,Doe "Al" B,male,30,0,0,T1,7,,S',
+             '2,3,"Doe, Mr. Al ""Bo"" C",male,30,0,0,T1,7,,S',
+             '99999999999999999999,3,X,male,30,0,0,T1,7,,S',
+             '4,3,X,male,30,3000000000,0,T1,7,,S',
+             ',3,X,male,30,0,0,T1,7,,S',
+             '6,3000000000,X,male,30,0,0,T1,7,,S',
+             '7,99999999999999999999,X,male,30,0,0,T1,7,,S',
+             '8,3,Doe "Al,male,30,0,0,T1,7,,S',
+             '9,3,"' + "x" * 100_000 + '",male,30,0,0,T1,7,,S']
+    lines = spark.createDataFrame([(i, "f.csv", i, t) for i, t in enumerate(texts, 1)],
+                                  "line_id long, file_name string, line_no int, line string")
+    kept, rejected, _ = parse_manifest(lines)
+    names = {r["passenger_id"]: r["name"] for r in kept.collect()}
+    assert names == {1: 'Doe "Al" B', 2: 'Doe, Mr. Al "Bo" C', 9: "x" * 100_000}
+    assert {r["line_id"]: r["reason"] for r in rejected.collect()} == {
+        4: "bad_number", 5: "bad_number", 6: "bad_number", 7: "bad_class", 8: "bad_class", 9: "open_quote"}

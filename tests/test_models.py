@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from steerage.operators import evaluate, models, stages, tuning
+from steerage.operators import evaluate, models, stages, svm_search, tuning
 from steerage.operators.space import load_space, validate_space
 from steerage.plans import models as jobs
 from steerage.plans.feature_tables import build_svm_matrix
@@ -100,6 +100,32 @@ def test_search_is_seeded_and_marks_the_best(spark, sf001):
     assert isinstance(decoded["C"], float) and decoded["kernel"] in ("linear", "rbf")
 
 
+def test_search_fits_reach_the_optimum_of_spark_fits(spark, svm_split):
+    train = svm_split[0].coalesce(1).checkpoint()
+    rows = train.select("features", "label").toPandas()
+    x = np.column_stack([np.stack(rows.features), np.ones(len(rows))])
+    y = np.where(rows.label > 0, 1.0, -1.0)
+
+    def objective(w, cost):
+        return cost * np.maximum(0, 1 - y * (x @ w)).sum() + w[:-1] @ w[:-1] / 2
+
+    for cost in (0.1, 1.0):
+        ours = svm_search.fit_margin(x, y, cost)
+        model = models.SoftMarginSVC(featuresCol="fv", C=cost).fit(train)
+        assert objective(ours, cost) <= 1.01 * objective(np.append(model.coefficients.toArray(), model.intercept), cost)
+
+
+def test_search_scores_beat_the_majority_class(spark, sf001):
+    rows = jobs._labelled_rows(spark, sf001)
+    folds = tuning.prepare_folds(jobs._with_folds(rows, 3), models.svm_preprocessing(), 3)
+    trials = [{"C": 1.0, "kernel": "linear"}, {"C": 1.0, "kernel": "rbf", "gamma": 0.05}]
+    scores = svm_search.FoldScorer(folds)(trials)
+    spark_scores = [np.mean([s for _, _, s in tuning.cross_validate(folds, models.svm_classifier(p), "accuracy")])
+                    for p in trials]
+    assert min(scores) > majority_share(models.as_label(rows))
+    assert np.allclose(scores, spark_scores, atol=0.02)
+
+
 def test_unknown_parameter_is_rejected():
     with pytest.raises(ValueError):
         models.svm_classifier({"C": 1.0, "shrinking": True})
