@@ -33,7 +33,7 @@ SVM_TRIALS = 50
 BOOSTED_TRIALS = 200
 SEARCH_SEED = 42
 MODEL_SEED = 41
-# Boosted-tree settings used when no search result is given (all inside the space bounds).
+# Boosted-tree settings used when no search result is given, moved into the bounds of the stored space.
 BOOSTED_DEFAULTS = {"n_estimators": 100, "max_depth": 4, "learning_rate": 0.1, "gamma": 0.0, "subsample": 1.0,
                     "colsample_bytree": 1.0, "min_child_weight": 1.0}
 
@@ -107,12 +107,18 @@ def _fit_boosted(train: DataFrame, params: dict):
     return pipe.fit(train)
 
 
+def default_boosted_params(spark: SparkSession, base_dir: str) -> dict:
+    """The default setting of every parameter of the stored boosted space, within its bounds."""
+    return {p.name: p.nearest(BOOSTED_DEFAULTS.get(p.name, p.low))
+            for p in load_space(read_table(spark, base_dir, "search_space"), "boosted")}
+
+
 def boosted_trees_train(spark: SparkSession, base_dir: str, params: dict | None = None) -> DataFrame:
     """Gradient-boosted trees on the 19 group features (training part of the holdout split)."""
     checkpoint_dir(spark)
     table = _group_table(spark, base_dir).checkpoint()
     train, _ = _training_part(table)
-    model = _fit_boosted(train, params or BOOSTED_DEFAULTS)
+    model = _fit_boosted(train, params or default_boosted_params(spark, base_dir))
     scored = model.transform(table.where(F.col("survived").isNull()))
     return scored.select("passenger_id", F.col("prediction").cast("int").alias("survived"))
 

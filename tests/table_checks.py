@@ -10,7 +10,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-PROJECT_TABLES = ["passengers_labelled", "passengers_unlabelled", "manifest_lines", "search_space", "submissions"]
+PROJECT_TABLES = ["passengers_labelled", "passengers_unlabelled", "manifest_lines", "search_space", "submissions",
+                  "outcomes"]
 
 
 def data_root() -> str:

@@ -43,6 +43,19 @@ def test_wrong_header_is_rejected(spark):
         read_passenger_csv(spark, path).collect()
 
 
+def test_files_may_order_their_columns_differently(spark):
+    folder = tempfile.mkdtemp(prefix="steerage-csv-")
+    write(folder, "a.csv", SAMPLE)
+    # Made up for the test: texts that look like missing values, outer blanks, a backslash and a line break.
+    write(folder, "b.csv", "Name,Sex,Embarked,Cabin,Fare,Ticket,Parch,SibSp,Age,Pclass,Survived,PassengerId\n"
+                           '"  Quarn, Mr. O\\\nNeld ",NA,null,"",0.1,T 1,0,0,,2,0,3\n')
+    rows = {r["passenger_id"]: r for r in read_passenger_csv(spark, folder).collect()}
+    assert sorted(rows) == [1, 2, 3] and rows[1]["fare"] == 9.5
+    odd = rows[3]
+    assert odd["name"] == "  Quarn, Mr. O\\\nNeld " and (odd["sex"], odd["embarked"]) == ("NA", "null")
+    assert odd["cabin"] is None and odd["age"] is None and odd["fare"] == 0.1 and odd["pclass"] == 2
+
+
 def test_round_trip_gives_the_same_job_results(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="steerage-csv-")
     con = duckdb.connect()
