@@ -117,4 +117,4 @@ def manifest_load_merge(spark: SparkSession, base_dir: str, store_root: str | No
     labelled, unlabelled = load_stores(spark, base_dir, root)
     parsed, _, _ = parse_and_store(spark, base_dir, f"{root}/manifest")
     counts = merge_parsed(spark, parsed, labelled, unlabelled)
-    return write_table(counts, f"{root}/merge_counts")
+    return write_table(counts, new_work_dir(spark, "merge_counts"))

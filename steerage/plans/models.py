@@ -190,10 +190,9 @@ def fit_svm_pipeline(rows: DataFrame, params: dict) -> PipelineModel:
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, params: dict | None = None) -> str:
     """Save a fitted pipeline, with the parameters it was fitted with beside it."""
-    model.write().overwrite().save(f"{folder}/pipeline")
+    model.write().save(f"{folder}/pipeline")
     if params is not None:
-        spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").write.mode(
-            "overwrite").json(f"{folder}/params")
+        spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "params string").write.json(f"{folder}/params")
     return f"{folder}/pipeline"
 
 
@@ -252,7 +251,7 @@ def svm_recipe(spark: SparkSession, base_dir: str, trials: int = SVM_TRIALS, see
     training_accuracy = evaluate.accuracy(train_pred, "label", "prediction").first()["accuracy"]
     log.info("svm recipe: training accuracy %.4f with %s", training_accuracy, params)
     spark.createDataFrame([("training_accuracy", float(training_accuracy))], "metric string, value double") \
-        .write.mode("overwrite").json(f"{run}/metrics")
+        .write.json(f"{run}/metrics")
     save_model(spark, model, run, params)
     preds = score_raw(model, unlabelled_current(spark, base_dir))
     preds = write_table(preds, f"{run}/predictions")
@@ -274,7 +273,7 @@ def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_TRI
     holdout_accuracy = evaluate.accuracy(model.transform(holdout), "label", "prediction").first()["accuracy"]
     log.info("boosted recipe: holdout accuracy %.4f with %s", holdout_accuracy, params)
     spark.createDataFrame([("holdout_accuracy", float(holdout_accuracy))], "metric string, value double") \
-        .write.mode("overwrite").json(f"{run}/metrics")
+        .write.json(f"{run}/metrics")
     preds = model.transform(table.where(F.col("survived").isNull())).select(
         "passenger_id", F.col("prediction").cast("int").alias("survived"))
     preds = write_table(preds, f"{run}/predictions")

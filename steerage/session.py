@@ -85,19 +85,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under the shared work area for one job run."""
+    """The path of a new folder under the shared work area for one job run; the first write makes it."""
     root = spark.conf.get("steerage.work.dir", None)
     if not root:
         root = _strip_scheme(checkpoint_dir(spark)).rstrip("/") + "/steerage-work"
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if _is_local_path(path):
-        os.makedirs(_strip_scheme(path), exist_ok=True)
-    return path
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")

@@ -75,9 +75,9 @@ class SnapshotTable:
         return self.spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet table and return it read back (a lineage cut)."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it read back (a lineage cut); an existing path is an error."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
