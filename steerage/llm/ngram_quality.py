@@ -5,8 +5,8 @@ their table follow the modified Kneser-Ney probabilities of all orders.  The
 model is sorted arrays of hashed n-grams and their log probabilities; with 64
 classes it can't pass 64^4 entries, whatever the corpus, so it is broadcast.
 
-A document's perplexity is judged among the documents of its language: outside
-the band around their quartiles it is too odd (junk, tables of symbols) or too
+A document's perplexity is judged among the texts of its language, each counted
+once however many copies it has: outside the band around their quartiles it is too odd (junk, tables of symbols) or too
 plain (one phrase over and over) and rejected.
 """
 
@@ -137,7 +137,7 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 
 MEASURES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, log_perplexity double")
+            "n_repeat_words long, log_perplexity double, text_key long")
 
 
 def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
@@ -146,9 +146,11 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     base_failed: fewer than 50 words, or more than half of them in repeated
     three-word windows.  kept: not so failed, and a perplexity within the band
     of the language.  Null texts have no words and fail.  Null languages form
-    one language.  Rows that repeat are judged one by one and count each.
+    one language.  Rows that repeat are judged one by one; in the band of their
+    language a text counts once.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("text_key", F.xxhash64("text"))
     table = count_ngrams(texts).toArrow()  # at most 64^4 rows
     model = docs.sparkSession.sparkContext.broadcast(
         KneserNey(table.column("gram").to_numpy(), table.column("n").to_numpy()) if len(table) else None)
@@ -162,14 +164,15 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
             counts = zip(*map(text_counts, rows["text"]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows["doc_id"], pa.int64()), pa.array(rows["lang"], pa.string()),
-                 *(pa.array(x, pa.int64()) for x in counts), pa.array(loss)],
+                 *(pa.array(x, pa.int64()) for x in counts), pa.array(loss), pa.array(rows["text_key"], pa.int64())],
                 ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                 "log_perplexity"])
+                 "log_perplexity", "text_key"])
 
     measured = stored(texts.mapInArrow(measure, MEASURES).withColumn(
         "base_failed", (F.col("n_words") < LEAST_WORDS)
         | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))), "quality-measures")
-    quartiles = (measured.where("not base_failed").groupBy("lang")
+    quartiles = (measured.where("not base_failed").groupBy("lang", "text_key")
+                 .agg(F.min("log_perplexity").alias("log_perplexity")).groupBy("lang")
                  .agg(F.percentile_approx("log_perplexity", [0.25, 0.75], 10000).alias("q")))
     reach = band * (F.col("q")[1] - F.col("q")[0])
     bands = stored(quartiles.select(F.col("lang").alias("of"), (F.col("q")[0] - reach).alias("low"),
