@@ -32,8 +32,10 @@ TRAINING_PAGES = 200
 TRAINING_PAGE_CHARS = 20_000
 TREES, DEPTH, SEED = 20, 5, 11
 
-UNREAD = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|svg|title|iframe)\b"
-                    r".*?(?:</\1\s*>|\Z)")
+#: Comments and elements whose content is no text of the page.  A name ends at white space, "/" or ">": <svg-icon> is
+#: another element.  Only an svg may close itself.
+UNREAD = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|"
+                    r"<(script|style|template|noscript|textarea|select|svg|title|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)")
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
 NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)")
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
