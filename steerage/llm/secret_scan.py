@@ -1,7 +1,9 @@
 """Find credentials in texts and drop the false alarms, in DataFrame operations only.
 
-A finding is a long word with digits.  Most are not secrets: mail addresses,
-card and phone numbers, joined words.  A random forest judges each finding by
+A finding is a long word with digits, or whatever is assigned to a secret's
+name, however short.  Words that hold several assignments, such as JSON without
+spaces and query strings, are cut before each.  Most findings are not secrets:
+mail addresses, card and phone numbers, joined words.  A random forest judges each finding by
 the length of its value, how often the kind of character changes, how much of
 it is made of dictionary words, how path-like it is, and the words around it.
 
@@ -27,27 +29,40 @@ DICTIONARY_DOCUMENTS = 20  # a dictionary word stands in at least so many docume
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH, SEED = 30, 6, 5
 KEY_FORMATS = r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}|^xox[abprs]-|^sk_live_|^AIza[0-9A-Za-z_\-]{35}$"
-SECRET_NAMES = r"(?i)(password|passwd|pwd|secret|token|api_?key|access_?key|auth)$"
+SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|api_?key|access_?key|auth)"
+SECRET_NAMES = SECRET_NAME + "$"
+ASSIGNS = r"[\"']*(?:=>|:=|[=:]+)"
+NAME = rf"(?:[\w.\-]*{SECRET_NAME}|[A-Za-z_\-]+)(?={ASSIGNS})"
+OPENING = r"[\"'({\[]*"
+#: Where a word goes on with another assignment.
+NEXT_ASSIGNMENT = rf"[?&;,{{}}()\[\]]+(?=[\"']*{NAME})"
 HARMLESS = r"@|^[0-9()+.\-/:]+$|^https?:|^www\."
 NUMERIC = ["n_chars", "changes", "dictionary_share", "digit_share", "path_marks", "assigned", "letters_before"]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """A row for each long word with digits: its value, name, and the words around it."""
+    """A row for each long word with digits and each value of a secret's name: value, name, and the words around it."""
     words = F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")
-    long = F.filter(F.transform("words", lambda w, i: F.when(
-        (F.length(w) >= LEAST_LENGTH) & w.rlike("[0-9]"), i)), lambda i: i.isNotNull())
-    word = lambda shift: F.coalesce(F.get("words", F.col("word_no") + shift), F.lit(""))
-    found = (docs.select("doc_id", words.alias("words")).select("doc_id", "words", F.explode(long).alias("word_no"))
-             .select("doc_id", "word_no", word(0).alias("word"), word(-1).alias("before"), word(-2).alias("before2"),
-                     word(1).alias("after")))
-    inline = F.regexp_extract("word", r"^[\"'({\[]*([A-Za-z_\-]+)[=:]", 1)
-    spaced = F.when(F.col("before").isin("=", ":", ":="), F.col("before2")).otherwise(
-        F.when(F.col("before").rlike("[=:]$"), F.regexp_replace("before", "[=:]+$", "")).otherwise(F.lit("")))
-    return found.select(
-        "doc_id", "word_no", "before", "after", F.when(inline != "", inline).otherwise(spaced).alias("name"),
-        F.regexp_replace(F.regexp_replace("word", r"^[\"'({\[]*([A-Za-z_\-]+[=:])?[\"'({\[]*", ""),
-                         r"[\"')}\].,;:!?]+$", "").alias("value")).where(F.length("value") >= LEAST_LENGTH)
+    at = lambda i: F.coalesce(F.get("words", i), F.lit(""))
+    is_long = lambda x: (F.length(x) >= LEAST_LENGTH) & x.rlike("[0-9]")
+    worth_a_look = F.filter(F.transform("words", lambda w, i: F.when(
+        is_long(w) | (w.rlike("[=:]") & w.rlike(SECRET_NAME + ASSIGNS + "."))
+        | (at(i - 1).rlike("[=:]>?$") & F.concat(at(i - 2), at(i - 1)).rlike(SECRET_NAME + ASSIGNS + "$")), i)),
+        lambda i: i.isNotNull())
+    word = lambda shift: at(F.col("word_no") + shift)
+    found = (docs.select("doc_id", words.alias("words"))
+             .select("doc_id", "words", F.explode(worth_a_look).alias("word_no"))
+             .select("doc_id", "word_no", word(-1).alias("before"), word(-2).alias("before2"), word(1).alias("after"),
+                     F.posexplode(F.split(word(0), NEXT_ASSIGNMENT)).alias("part_no", "part")))
+    inline = F.regexp_extract("part", f"^{OPENING}({NAME})", 1)
+    last_name = lambda x: F.element_at(F.split(F.regexp_replace(x, r"[\"'=:>)\]]+$", ""), r"[^\p{L}\p{N}_.\-]+"), -1)
+    spaced = F.when(F.col("part_no") > 0, "").when(F.col("before").isin("=", ":", ":=", "=>"), last_name("before2")).when(
+        F.col("before").rlike("[=:]>?$"), last_name("before")).otherwise("")
+    value = F.regexp_replace(F.regexp_replace("part", f"^{OPENING}({NAME}{ASSIGNS})?{OPENING}", ""),
+                             r"[\"')}\].,;:!?]+$", "")
+    return (found.select("doc_id", "word_no", "before", "after", F.when(inline != "", inline).otherwise(spaced).alias("name"),
+                         value.alias("value"))
+            .where((F.length("value") > 0) & (is_long(F.col("value")) | F.col("name").rlike(SECRET_NAMES))))
 
 
 def dictionary(docs: DataFrame, least_documents: int = DICTIONARY_DOCUMENTS) -> DataFrame:
@@ -80,8 +95,9 @@ def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
 
 def settled_findings(found: DataFrame) -> DataFrame:
     """Findings whose form alone tells what they are, with ``label`` 1 for secrets and 0 for others."""
-    label = (F.when(F.col("value").rlike(KEY_FORMATS) | F.col("name").rlike(SECRET_NAMES), 1.0)
-             .when(F.col("value").rlike(HARMLESS) | (F.col("dictionary_share") > 0.5), 0.0))
+    named, plain = F.col("name").rlike(SECRET_NAMES), F.col("dictionary_share") > 0.5
+    label = (F.when(F.col("value").rlike(KEY_FORMATS) | (named & ~plain), 1.0)
+             .when(~named & (F.col("value").rlike(HARMLESS) | plain), 0.0))
     return found.withColumn("label", label).where("label is not null")
 
 
@@ -103,7 +119,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     """One row per finding: doc_id, word_no, name, masked, value_sha256, n_chars, chance, is_secret.
 
     ``word_no`` counts words from 0.  Values are masked but for their first
-    four characters.  Null and empty texts have no findings.  A value that
+    third, at most four characters.  Null and empty texts have no findings.  A value that
     stands several times is found each time.  ``labelled`` findings need the
     columns of ``with_features`` and ``label``.  Where no forest can be
     fitted, ``chance`` is null and every finding is kept as a secret.
@@ -115,7 +131,7 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     if forest is not None:
         found, chance = forest.transform(found), vector_to_array("probability")[1]
     return found.select(
-        "doc_id", "word_no", "name", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
+        "doc_id", "word_no", "name", F.concat(F.expr("left(value, least(4, length(value) div 3))"), F.lit("...")).alias("masked"),
         F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("n_chars"), chance.alias("chance"),
         F.coalesce(chance >= 0.5, F.lit(True)).alias("is_secret"))
 
