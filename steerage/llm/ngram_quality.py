@@ -146,12 +146,12 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     base_failed: fewer than 50 words, or more than half of them in repeated
     three-word windows.  kept: not so failed, and a perplexity within the band
     of the language.  Null texts have no words and fail.  Null languages form
-    one language.  Rows that repeat are judged one by one; in the band of their
-    language a text counts once.
+    one language.  Rows that repeat are judged one by one; in the model and in
+    the band of its language a text counts once.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    table = count_ngrams(texts).toArrow()  # at most 64^4 rows
+    table = count_ngrams(texts.dropDuplicates(["text_key"])).toArrow()  # at most 64^4 rows
     model = docs.sparkSession.sparkContext.broadcast(
         KneserNey(table.column("gram").to_numpy(), table.column("n").to_numpy()) if len(table) else None)
 

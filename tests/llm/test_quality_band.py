@@ -14,3 +14,4 @@ def test_copies_of_one_text_leave_the_band_alone(spark):
     rows = [(i, text, "en") for i, text in enumerate(texts + [texts[0]] * 240)]
     judged = ngram_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     assert sum(row.kept for row in judged if 0 < row.doc_id < 60) >= 57
+    assert all(row.kept for row in judged if row.doc_id == 0 or row.doc_id >= 60)
