@@ -62,7 +62,8 @@ def describe_numeric(df: DataFrame, columns, percentiles=DESCRIBE_PERCENTILES, p
     """Count, mean, sample std, min, exact percentiles and max of each column.
 
     NULL and NaN are skipped.  Values are rounded half-to-even to ``places``.
-    Returns long rows ``(column_name, statistic, value)``.
+    Returns long rows ``(column_name, statistic, value)``; a column without
+    values has count 0 and NULL for the rest.
     """
     long = unpivot_columns(df, columns).where(F.col("value").isNotNull() & ~F.isnan("value"))
     basic = long.groupBy("column_name").agg(
@@ -74,7 +75,12 @@ def describe_numeric(df: DataFrame, columns, percentiles=DESCRIBE_PERCENTILES, p
     pct = exact_quantiles(long, "value", percentiles, ["column_name"]).select(
         "column_name", F.concat((F.round(F.col("p") * 100)).cast("int").cast("string"), F.lit("%")).alias("statistic"),
         "value")
-    return basic_long.unionByName(pct).select("column_name", "statistic", F.bround("value", places).alias("value"))
+    names = ["count", "mean", "std", "min", *[f"{round(p * 100)}%" for p in percentiles], "max"]
+    wanted = df.sparkSession.createDataFrame([(c, s) for c in columns for s in names],
+                                             "column_name string, statistic string")
+    value = F.when(F.col("statistic") == "count", F.coalesce("value", F.lit(0.0))).otherwise(F.col("value"))
+    return wanted.join(basic_long.unionByName(pct), ["column_name", "statistic"], "left").select(
+        "column_name", "statistic", F.bround(value, places).alias("value"))
 
 
 def describe_categorical(df: DataFrame, columns) -> DataFrame:

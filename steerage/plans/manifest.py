@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.session import new_work_dir
@@ -54,13 +54,15 @@ def manifest_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
                                                       "rejected"]])
 
 
-def merge_into_store(store: SnapshotTable, rows: DataFrame, key: str, compare_cols) -> tuple[DataFrame, DataFrame]:
+def merge_into_store(store: SnapshotTable, rows: DataFrame, key: str, compare_cols,
+                     stamps: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Upsert ``rows`` into ``store`` by ``key``.
 
     A row whose key is new is inserted; a row whose compared columns differ
     from the stored ones (NULL equals NULL) replaces them; an identical row
-    changes nothing.  Columns of the store that the rows lack keep their
-    stored values.  Returns ``(new snapshot, per-row outcome)``.
+    changes nothing.  ``stamps`` are columns of the store that the
+    rows lack and that inserted and updated rows get; others keep their stored
+    values.  Returns ``(new snapshot, per-row outcome)``.
     """
     current = store.read()
     incoming = rows.select(key, *compare_cols)
@@ -74,7 +76,9 @@ def merge_into_store(store: SnapshotTable, rows: DataFrame, key: str, compare_co
     outcome = joined.select(key, F.when(~exists, F.lit("inserted")).when(same, F.lit("unchanged"))
                             .otherwise(F.lit("updated")).alias("outcome"))
     extra = [c for c in current.columns if c != key and c not in compare_cols]
-    changed = joined.where(~exists | ~same).select(key, *compare_cols, *[F.col(f"_s_{c}").alias(c) for c in extra])
+    stamps = stamps or {}
+    changed = joined.where(~exists | ~same).select(
+        key, *compare_cols, *[stamps.get(c, F.col(f"_s_{c}")).alias(c) for c in extra])
     untouched = current.join(changed.select(key), key, "left_anti")
     new_snapshot = store.write(untouched.unionByName(changed.select(*current.columns)))
     return new_snapshot, outcome
@@ -94,11 +98,18 @@ def load_stores(spark: SparkSession, base_dir: str, root: str) -> tuple[Snapshot
 
 def merge_parsed(spark: SparkSession, parsed: DataFrame, labelled: SnapshotTable,
                  unlabelled: SnapshotTable) -> DataFrame:
-    """Merge parsed rows into the two stores; one count row per target."""
+    """Merge parsed rows into the two stores; one count row per target.
+
+    Exports carry no time of receipt: rows inserted or updated in the
+    unlabelled store get the time of the load, which is later than any stored.
+    """
+    load_time = unlabelled.read().agg(F.greatest(
+        F.current_timestamp(), F.max("received_at") + F.expr("INTERVAL 1 MICROSECOND"))).first()[0]
     lab_cols = [c for c in PASSENGER_COLUMNS if c != "passenger_id"]
     unl_cols = FEATURE_SOURCE_COLUMNS
     _, lab_out = merge_into_store(labelled, parsed.where(F.col("survived").isNotNull()), "passenger_id", lab_cols)
-    _, unl_out = merge_into_store(unlabelled, parsed.where(F.col("survived").isNull()), "passenger_id", unl_cols)
+    _, unl_out = merge_into_store(unlabelled, parsed.where(F.col("survived").isNull()), "passenger_id", unl_cols,
+                                  {"received_at": F.lit(load_time)})
     outcomes = (lab_out.withColumn("target", F.lit("labelled"))
                 .unionByName(unl_out.withColumn("target", F.lit("unlabelled"))))
     targets = spark.createDataFrame([("labelled",), ("unlabelled",)], "target string")

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.operators import evaluate, models, stages, tuning
+from steerage.operators.journal import SCHEMA, TrialJournal, data_digest, search_key
 from steerage.operators.space import load_space
 from steerage.operators.svm_search import FoldScorer
 from steerage.plans.feature_tables import GROUP_FEATURES, build_group_features, build_svm_matrix
 from steerage.plans.splits import HOLDOUT_FRACTION, HOLDOUT_SEED
 from steerage.plans.submissions import export_predictions_csv
-from steerage.session import checkpoint_dir, new_work_dir
+from steerage.session import checkpoint_dir, new_work_dir, shared_work_dir
 from steerage.sources.passengers import (LABELLED, UNLABELLED, clean_floats, labelled_passengers,
                                          passenger_union_frame, read_table, unlabelled_current)
 from steerage.sources.store import write_table
@@ -140,45 +141,102 @@ def cross_validate(spark: SparkSession, base_dir: str, params: dict | None = Non
     return tuning.cv_frame(spark, results)
 
 
+def _svm_scorer(rows: DataFrame, k: int):
+    """Scores of SVM configurations by their mean fold accuracy, a whole batch at once."""
+    scorer = FoldScorer(tuning.prepare_folds(_with_folds(rows, k), models.svm_preprocessing(), k))
+    return lambda batch: [scorer(batch)]
+
+
+def _boosted_scorer(rows: DataFrame, k: int):
+    """Scores of boosted-tree configurations by their mean fold AUC, one by one in the order of the batch."""
+    folds = tuning.prepare_folds(_with_folds(rows, k), [models.assemble_columns(GROUP_FEATURES)], k)
+
+    def score_batch(batch):
+        with (ThreadPoolExecutor(max_workers=tuning.PARALLEL_FOLDS) as fold_pool,
+              ThreadPoolExecutor(max_workers=tuning.PARALLEL_TRIALS) as trial_pool):
+            def score(params):
+                results = tuning.cross_validate(folds, models.boosted_classifier(params, MODEL_SEED), "roc_auc",
+                                                fold_pool)
+                return sum(s for _, _, s in results) / len(results)
+            for found in trial_pool.map(score, batch):
+                yield [found]
+    return score_batch
+
+
 def run_search(spark: SparkSession, space_table: DataFrame, space_name: str, rows: DataFrame, trials: int,
-               seed: int = SEARCH_SEED, k: int | None = None):
-    """Validate the space, prepare the folds once and run the trials.  Returns (space, trials frame)."""
+               seed: int = SEARCH_SEED, k: int | None = None, journal_path: str | None = None):
+    """Validate the space, prepare the folds once and run the trials.  Returns (space, trials frame).
+
+    With a journal, trials are stored there as they are scored, and those of
+    an earlier run of the same search are taken from it.  The folds are
+    prepared when the first trial needs them.
+    """
     space = load_space(space_table, space_name)
     if space_name == "svm":
-        k = k or SVM_FOLDS
-        pre = models.svm_preprocessing()
+        k, make_scorer = k or SVM_FOLDS, _svm_scorer
         for p in space:
             if p.name not in models.SVM_PARAMS:
                 raise ValueError(f"parameter {p.name} is unknown to the SVM")
     elif space_name == "boosted":
-        k = k or BOOSTED_FOLDS
-        pre = [models.assemble_columns(GROUP_FEATURES)]
+        k, make_scorer = k or BOOSTED_FOLDS, _boosted_scorer
         models.boosted_params({p.name: (p.low if p.low is not None else 0.0) for p in space})
     else:
         raise ValueError(f"no model for space {space_name}")
-    folds = tuning.prepare_folds(_with_folds(rows, k), pre, k)
+    journal = None
+    if journal_path:
+        key = search_key(space=[str(p) for p in space], name=space_name, seed=seed, folds=k, data=data_digest(rows))
+        journal = TrialJournal(spark, journal_path, key)
+    scorer = None
+
+    def score_batch(batch):
+        nonlocal scorer
+        scorer = scorer or make_scorer(rows, k)
+        return scorer(batch)
+
+    return space, tuning.trials_frame(spark, tuning.search(space, score_batch, trials, seed, journal=journal))
+
+
+def _search_rows(spark: SparkSession, base_dir: str, space_name: str) -> DataFrame:
+    """The rows that a search of the space learns from and is scored on."""
     if space_name == "svm":
-        return space, tuning.trials_frame(spark, tuning.search(space, FoldScorer(folds), trials, seed))
-    with (ThreadPoolExecutor(max_workers=tuning.PARALLEL_FOLDS) as fold_pool,
-          ThreadPoolExecutor(max_workers=tuning.PARALLEL_TRIALS) as trial_pool):
-        def score(params):
-            classifier = models.boosted_classifier(params, MODEL_SEED)
-            results = tuning.cross_validate(folds, classifier, "roc_auc", fold_pool)
-            return sum(s for _, _, s in results) / len(results)
-        records = tuning.search(space, lambda batch: list(trial_pool.map(score, batch)), trials, seed)
-    return space, tuning.trials_frame(spark, records)
+        return _labelled_rows(spark, base_dir).checkpoint()
+    return _training_part(_group_table(spark, base_dir).checkpoint())[0]
 
 
 def hyperparameter_search(spark: SparkSession, base_dir: str, space_name: str = "svm", trials: int = SVM_TRIALS,
-                          seed: int = SEARCH_SEED, out_path: str | None = None) -> DataFrame:
-    """Every trial of a guided search over a stored space, the best one marked; written as a table."""
+                          seed: int = SEARCH_SEED, out_path: str | None = None,
+                          journal_path: str | None = None) -> DataFrame:
+    """Every trial of a guided search over a stored space, the best one marked; written as a table.
+
+    Give long searches a ``journal_path``: a rerun with the same one goes on
+    where the search was cut off.
+    """
     checkpoint_dir(spark)
-    rows = _labelled_rows(spark, base_dir) if space_name == "svm" else _training_part(
-        _group_table(spark, base_dir).checkpoint())[0]
-    _, frame = run_search(spark, read_table(spark, base_dir, "search_space"), space_name, rows, trials, seed)
+    _, frame = run_search(spark, read_table(spark, base_dir, "search_space"), space_name,
+                          _search_rows(spark, base_dir, space_name), trials, seed, journal_path=journal_path)
     return write_table(frame, out_path or new_work_dir(spark, f"trials_{space_name}"))
 
 
+SEARCH_STOP = 20
+
+
+def search_resume(spark: SparkSession, base_dir: str, space_name: str = "svm", trials: int = SVM_TRIALS,
+                  stop: int = SEARCH_STOP, seed: int = SEARCH_SEED, k: int | None = None,
+                  journal_path: str | None = None) -> DataFrame:
+    """A parameter search that ends after ``stop`` trials and is taken up again by a second run.
+
+    Every trial with the run that scored it.  The second run knows the first
+    one's trials from the journal only.
+    """
+    checkpoint_dir(spark)
+    path = journal_path or new_work_dir(spark, f"journal_{space_name}")
+    rows, space_table = _search_rows(spark, base_dir, space_name), read_table(spark, base_dir, "search_space")
+    run_search(spark, space_table, space_name, rows, min(stop, trials), seed, k, path)
+    _, frame = run_search(spark, space_table, space_name, rows, trials, seed, k, path)
+    runs = spark.read.schema(SCHEMA).parquet(path).select("trial", "run")
+    return frame.join(runs, "trial").select("trial", "run", "params", "score", "best")
+
+
 def best_params(space, trials: DataFrame) -> dict:
     row = trials.where(F.col("best")).first()
     return tuning.decode(space, dict(row["params"]))
@@ -259,14 +317,19 @@ def svm_recipe(spark: SparkSession, base_dir: str, trials: int = SVM_TRIALS, see
     return preds
 
 
-def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_TRIALS,
-                   seed: int = SEARCH_SEED) -> DataFrame:
-    """The whole boosted-trees job: features, split, search, refit, holdout accuracy and CSV export."""
+def boosted_recipe(spark: SparkSession, base_dir: str, trials: int = BOOSTED_TRIALS, seed: int = SEARCH_SEED,
+                   k: int | None = None, journal_path: str | None = None) -> DataFrame:
+    """The whole boosted-trees job: features, split, search, refit, holdout accuracy and CSV export.
+
+    The search takes hours on one machine.  Its trials are kept in a journal
+    beside the session's other work, so that a rerun goes on where it stopped.
+    """
     checkpoint_dir(spark)
     run = new_work_dir(spark, "boosted_recipe")
     table = _group_table(spark, base_dir, f"{run}/features")
     train, holdout = _training_part(table)
-    space, frame = run_search(spark, read_table(spark, base_dir, "search_space"), "boosted", train, trials, seed)
+    space, frame = run_search(spark, read_table(spark, base_dir, "search_space"), "boosted", train, trials, seed,
+                              k, journal_path or shared_work_dir(spark, "search_journal"))
     write_table(frame, f"{run}/trials")
     params = best_params(space, frame)
     model = _fit_boosted(train, params)

@@ -84,12 +84,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def new_work_dir(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under the shared work area for one job run; the first write makes it."""
+def shared_work_dir(spark: SparkSession, label: str) -> str:
+    """The path of a folder under the shared work area that all runs of a job use."""
     root = spark.conf.get("steerage.work.dir", None)
     if not root:
         root = _strip_scheme(checkpoint_dir(spark)).rstrip("/") + "/steerage-work"
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{root}/{label}"
+
+
+def new_work_dir(spark: SparkSession, label: str) -> str:
+    """The path of a new folder under the shared work area for one job run; the first write makes it."""
+    return f"{shared_work_dir(spark, label)}-{uuid.uuid4().hex[:12]}"
 
 
 def _strip_scheme(path: str) -> str:

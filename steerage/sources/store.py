@@ -29,6 +29,11 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(hpath)
+
+
 def _snapshots(spark: SparkSession, root: str) -> list[int]:
     fs, hroot, jvm = _hadoop_fs(spark, root)
     if not fs.exists(hroot):

@@ -7,6 +7,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from steerage.plans import manifest
 
@@ -163,3 +164,21 @@ def test_every_odd_line_is_parsed_or_quarantined(spark):
     assert names == {1: 'Doe "Al" B', 2: 'Doe, Mr. Al "Bo" C', 9: "x" * 100_000}
     assert {r["line_id"]: r["reason"] for r in rejected.collect()} == {
         4: "bad_number", 5: "bad_number", 6: "bad_number", 7: "bad_class", 8: "bad_class", 9: "open_quote"}
+
+
+def test_loaded_rows_get_the_time_of_the_load(spark, sf0001, tmp_path):
+    labelled, unlabelled = manifest.load_stores(spark, sf0001, str(tmp_path))
+    parsed, _, _ = manifest.parse_and_store(spark, sf0001, str(tmp_path / "lines"))
+    known = unlabelled.read().limit(3).withColumn("survived", F.lit(None).cast("int")).withColumn("pclass", F.lit(9))
+    parsed = parsed.unionByName(known.drop("received_at"), allowMissingColumns=True).checkpoint()
+    latest = unlabelled.read().agg(F.max("received_at")).first()[0]
+    counts = {r.target: r for r in manifest.merge_parsed(spark, parsed, labelled, unlabelled).collect()}
+    assert counts["unlabelled"].updated == 3 and counts["unlabelled"].inserted > 0
+    stored = unlabelled.read()
+    assert stored.where("received_at IS NULL").isEmpty()
+    loaded = stored.where(F.col("received_at") > F.lit(latest))
+    assert loaded.count() == 3 + counts["unlabelled"].inserted
+    assert loaded.select("received_at").distinct().count() == 1
+    for again in manifest.merge_parsed(spark, parsed, labelled, unlabelled).collect():
+        assert again.inserted == again.updated == 0
+    assert unlabelled.read().exceptAll(stored).isEmpty()
