@@ -17,8 +17,11 @@ from steerage.llm.tables import read_table, stored
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``ids``; rows without an id stand and fall together."""
-    ids = stored(ids.select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids")
+    """The rows of ``docs`` whose doc_id is in ``ids``; rows without an id stand and fall together.
+
+    The ids grow with the documents, so they are never broadcast.
+    """
+    ids = stored(ids.select(F.col("doc_id").alias("kept_id")).distinct(), "kept-ids").hint("merge")
     return docs.join(ids, docs.doc_id.eqNullSafe(ids.kept_id), "left_semi")
 
 
@@ -40,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat and sample documents so that the sources reach their target weights."""
     copies = source_mix.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    copies = stored(copies.where("copies > 0"), "copies")
+    copies = stored(copies.where("copies > 0"), "copies").hint("merge")
     return (docs.join(copies, docs.doc_id.eqNullSafe(copies.mixed_id))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
 
