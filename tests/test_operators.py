@@ -139,6 +139,6 @@ def test_sketches_within_error(spark, sf001, duck001):
 
 def test_numeric_description_of_an_empty_column(spark):
     rows = spark.createDataFrame([(1.0, None), (3.0, float("nan"))], "a double, b double")
-    found = {(r.column_name, r.statistic): r.value for r in profile.describe_numeric(rows, ["a", "b"]).collect()}
+    found = {(r.column_name, r.statistic): r.value for r in describe_numeric(rows, ["a", "b"]).collect()}
     assert len(found) == 18 and found["a", "50%"] == 2.0 and found["b", "count"] == 0.0
     assert all(v is None for (name, statistic), v in found.items() if name == "b" and statistic != "count")
