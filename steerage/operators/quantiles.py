@@ -65,6 +65,35 @@ def exact_median(df: DataFrame, value_col: str, group_cols=()) -> DataFrame:
                                                                    F.col("value").alias("median"))
 
 
+def leave_one_out_median(df: DataFrame, value_col: str, group_cols) -> DataFrame:
+    """For each distinct value of a group, the median of the group's other values.
+
+    Returns ``group_cols..., value, n, median``: n rows have the value, and
+    the median leaves one of them out (NULL if no other value exists).  NULL
+    and NaN are skipped.
+
+    Taking one value out moves the ones after it down a place, so only the
+    values at three places around the middle can take part in the median.
+    """
+    g = list(group_cols)
+    v = F.col(value_col).cast("double")
+    counts = df.select(*g, v.alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    counts = counts.groupBy(*g, "value").agg(F.count(F.lit(1)).alias("n"))
+    running = cumulative_sum(counts, g, ["value"], "n", "_to").checkpoint()
+    sizes = running.groupBy(*g).agg(F.sum("n").alias("_size"))
+
+    def at(place):
+        return F.max(F.when((place >= F.col("_to") - F.col("n")) & (place < F.col("_to")), F.col("value")))
+
+    half = F.floor(F.col("_size") / 2)
+    middle = running.join(sizes, g).groupBy(*g, "_size").agg(
+        at(half - 1).alias("_below"), at(half).alias("_mid"), at(half + 1).alias("_above"))
+    value, below, mid, above = (F.col(c) for c in ("value", "_below", "_mid", "_above"))
+    lower, upper = F.when(value > below, below).otherwise(mid), F.when(value > mid, mid).otherwise(above)
+    median = F.when(F.col("_size") % 2 == 0, lower).otherwise((lower + upper) / 2)
+    return running.join(middle, g).select(*g, "value", "n", median.alias("median"))
+
+
 def approx_quantiles(df: DataFrame, value_col: str, probs, group_cols=(), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles with rank error at most ``1 / accuracy`` of the group size.
 

@@ -13,7 +13,7 @@ from steerage.functions.text import consolidated_title, raw_title
 from steerage.operators import evaluate
 from steerage.operators.features import add_family_features, ticket_counts
 from steerage.operators.profile import describe_categorical, describe_numeric
-from steerage.operators.quantiles import exact_median, exact_quantiles
+from steerage.operators.quantiles import exact_median, exact_quantiles, leave_one_out_median
 from steerage.operators.ranking import row_number_within
 from steerage.plans import sketches, splits
 
@@ -142,3 +142,12 @@ def test_numeric_description_of_an_empty_column(spark):
     found = {(r.column_name, r.statistic): r.value for r in describe_numeric(rows, ["a", "b"]).collect()}
     assert len(found) == 18 and found["a", "50%"] == 2.0 and found["b", "count"] == 0.0
     assert all(v is None for (name, statistic), v in found.items() if name == "b" and statistic != "count")
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 4, 9, 10])
+def test_leave_one_out_median(spark, n):
+    values = np.random.default_rng(n).integers(0, 6, n).astype(float)
+    rows = spark.createDataFrame([("a", float(v)) for v in values] + [("a", None), ("b", 1.0)], "g string, x double")
+    found = {r.value: r.median for r in leave_one_out_median(rows, "x", ["g"]).where("g = 'a'").collect()}
+    for i, v in enumerate(values):
+        assert found[v] == (np.median(np.delete(values, i)) if n > 1 else None)
