@@ -69,6 +69,22 @@ def svm_rbf_train(spark: SparkSession, base_dir: str, C: float = 1.0, gamma: flo
     return _predictions(models.margin_of(fitted.transform(vec.where(F.col("source") == UNLABELLED))))
 
 
+def fit_sigmoid(margins: DataFrame):
+    """A sigmoid from margins to probabilities, fitted on ``margins`` (label, margin) of rows the model had not seen.
+
+    Its slope is not negative, so the probability never falls as the margin rises.
+    """
+    vectors = margins.withColumn("mv", array_to_vector(F.array("margin"))).checkpoint()
+    return LogisticRegression(featuresCol="mv", labelCol="label", standardization=False, regParam=0.0,
+                              lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])).fit(vectors)
+
+
+def survival_probability(sigmoid, scored: DataFrame) -> DataFrame:
+    """Add ``probability`` to rows with a ``margin``."""
+    given = sigmoid.transform(scored.withColumn("mv", array_to_vector(F.array("margin"))))
+    return given.select(*scored.columns, vector_to_array("probability")[1].alias("probability"))
+
+
 def calibrate_probability(spark: SparkSession, base_dir: str, C: float = 1.0, folds: int = SVM_FOLDS) -> DataFrame:
     """Survival probability from SVM margins via a sigmoid fitted on out-of-fold margins."""
     checkpoint_dir(spark)
@@ -81,15 +97,11 @@ def calibrate_probability(spark: SparkSession, base_dir: str, C: float = 1.0, fo
         m = svc.fit(lab.where(F.col("fold") != f))
         part = models.margin_of(m.transform(lab.where(F.col("fold") == f))).select("label", "margin")
         oof = part if oof is None else oof.unionByName(part)
-    oof = oof.withColumn("mv", array_to_vector(F.array("margin"))).checkpoint()
-    # A non-negative slope keeps the probability non-decreasing in the margin.
-    sigmoid = LogisticRegression(featuresCol="mv", labelCol="label", standardization=False, regParam=0.0,
-                                 lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])).fit(oof)
+    sigmoid = fit_sigmoid(oof)
     full = svc.fit(lab)
     scored = models.margin_of(full.transform(vec.where(F.col("source") == UNLABELLED))).select(
         "passenger_id", "margin")
-    probs = sigmoid.transform(scored.withColumn("mv", array_to_vector(F.array("margin"))))
-    return probs.select("passenger_id", "margin", vector_to_array("probability")[1].alias("probability"))
+    return survival_probability(sigmoid, scored)
 
 
 def _group_table(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

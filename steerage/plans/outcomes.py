@@ -62,6 +62,61 @@ FROM runs
 """
 
 
+def run_accuracy_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each pair of prediction runs, which one had more outcomes right and whether that can be chance.
+
+    Both runs are judged on the passengers that both predict.  Outcomes that
+    only one of them had right carry the difference; ``low`` and ``high``
+    bound it at 95%.  ``better`` names a run only where 0 lies outside.
+    """
+    submissions = read_table(spark, base_dir, "submissions")
+    outcomes = latest_versions(read_table(spark, base_dir, "outcomes"), order="recorded_at").select(
+        "passenger_id", F.col("survived").alias("outcome"))
+    one_value = submissions.groupBy("passenger_id", "run_name").agg(
+        F.min("survived").alias("guess"), F.max("survived").alias("other")).where("guess = other")
+    judged = one_value.join(outcomes, "passenger_id").select(
+        "passenger_id", "run_name", (F.col("guess") == F.col("outcome")).cast("int").alias("right"))
+    a, b = (judged.select("passenger_id", F.col("run_name").alias(f"run_{x}"), F.col("right").alias(f"right_{x}"))
+            for x in "ab")
+    met = a.join(b, "passenger_id").where("run_a < run_b").groupBy("run_a", "run_b").agg(
+        F.count("*").alias("n"), F.count(F.when(F.col("right_a") > F.col("right_b"), 1)).alias("a"),
+        F.count(F.when(F.col("right_a") < F.col("right_b"), 1)).alias("b"))
+    # The names of the runs, a short list, in one row.
+    names = submissions.agg(F.sort_array(F.collect_set("run_name")).alias("names"))
+    pairs = (names.select("names", F.posexplode("names").alias("place", "run_a"))
+             .select("run_a", F.explode(F.slice("names", F.col("place") + 2, F.size("names"))).alias("run_b")))
+    n, gap = F.col("n"), F.col("a") - F.col("b")
+    difference = gap / n
+    spread = 1.96 * F.sqrt(F.col("a") + F.col("b") - gap * gap / n) / n
+    counted = [F.coalesce(c, F.lit(0)).cast("long").alias(name)
+               for c, name in (("n", "scored"), ("a", "only_a_right"), ("b", "only_b_right"))]
+    found = pairs.join(met, ["run_a", "run_b"], "left").select(
+        "run_a", "run_b", *counted, difference.alias("difference"), (difference - spread).alias("low"),
+        (difference + spread).alias("high"))
+    return found.withColumn("better", F.when(F.col("low") > 0, F.col("run_a")).when(F.col("high") < 0, F.col("run_b")))
+
+
+RUN_ACCURACY_DIFFERENCE_SQL = """
+WITH known AS (SELECT passenger_id, arg_max(survived, recorded_at) AS outcome FROM outcomes GROUP BY passenger_id),
+judged AS (
+  SELECT run_name, s.passenger_id, min(s.survived) = any_value(outcome) AS ok
+  FROM submissions s JOIN known USING (passenger_id) GROUP BY ALL HAVING min(s.survived) = max(s.survived)),
+runs AS (SELECT DISTINCT run_name FROM submissions),
+c AS (
+  SELECT r.run_name AS run_a, q.run_name AS run_b, count(y.ok) AS scored,
+         count(*) FILTER (x.ok AND NOT y.ok) AS only_a_right, count(*) FILTER (y.ok AND NOT x.ok) AS only_b_right
+  FROM runs r JOIN runs q ON r.run_name < q.run_name LEFT JOIN judged x ON x.run_name = r.run_name
+  LEFT JOIN judged y ON y.run_name = q.run_name AND y.passenger_id = x.passenger_id GROUP BY ALL),
+d AS (SELECT *, (only_a_right - only_b_right) / nullif(scored, 0) AS difference,
+             1.96 * sqrt(only_a_right + only_b_right - (only_a_right - only_b_right) ** 2 / nullif(scored, 0))
+             / nullif(scored, 0) AS spread FROM c)
+SELECT run_a, run_b, scored, only_a_right, only_b_right, difference, difference - spread AS low,
+       difference + spread AS high,
+       CASE WHEN difference - spread > 0 THEN run_a WHEN difference + spread < 0 THEN run_b END AS better
+FROM d
+"""
+
+
 def training_rows(labelled: DataFrame, versions: DataFrame, outcomes: DataFrame,
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Labelled passengers, and those with an outcome as they were known when it was first recorded.

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
@@ -15,7 +19,7 @@ from steerage.operators import evaluate, models, stages, svm_search, tuning
 from steerage.operators.space import load_space, validate_space
 from steerage.plans import models as jobs
 from steerage.plans.feature_tables import build_svm_matrix
-from steerage.sources.passengers import passenger_union_frame
+from steerage.sources.passengers import passenger_union_frame, unlabelled_current
 
 
 @pytest.fixture(scope="module")
@@ -165,3 +169,58 @@ def test_prediction_share_by_receipt_hour(spark, sf001, duck001):
     assert np.allclose(got.share, got.predicted_survivors / got.versions)
     # Some hours predict survivors and the model does not call everyone a survivor.
     assert 0 < got.predicted_survivors.sum() < got.versions.sum()
+
+
+SCORE_ELSEWHERE = """
+import sys
+from pyspark.ml import PipelineModel
+from steerage.plans import models
+from steerage.session import build_session
+from steerage.sources.passengers import unlabelled_current
+
+spark = build_session("local[2]", shuffle_partitions=2)
+models.score_raw(PipelineModel.load(sys.argv[1]), unlabelled_current(spark, sys.argv[2])).write.parquet(sys.argv[3])
+"""
+
+
+def test_saved_pipeline_scores_the_same_in_another_process(spark, sf0001, tmp_path):
+    scored = jobs.model_save_reload(spark, sf0001, {"C": 1.0, "kernel": "rbf"}, str(tmp_path / "model"))
+    here = {r.passenger_id: r.survived for r in scored.collect()}
+    root = os.path.dirname(os.path.dirname(jobs.__file__))
+    subprocess.run([sys.executable, "-c", SCORE_ELSEWHERE, str(tmp_path / "model/pipeline"), sf0001,
+                    str(tmp_path / "scored")], check=True, timeout=300,
+                   env=os.environ | {"PYTHONPATH": os.path.dirname(root)})
+    there = {r.passenger_id: r.survived for r in spark.read.parquet(str(tmp_path / "scored")).collect()}
+    assert here == there and len(set(here.values())) == 2
+
+
+def test_refit_takes_the_best_trial_and_repeats_itself(spark, sf0001, tmp_path):
+    spark.conf.set("steerage.work.dir", str(tmp_path))
+    try:
+        first, again = (sorted(jobs.refit_best(spark, sf0001, trials=2).collect()) for _ in range(2))
+    finally:
+        spark.conf.unset("steerage.work.dir")
+    assert first == again
+    rows = jobs._labelled_rows(spark, sf0001).checkpoint()
+    space, trials = jobs.run_search(spark, spark.read.parquet(f"{sf0001}/search_space.parquet"), "svm", rows, 2)
+    saved = spark.read.json(str(tmp_path / "refit_best-*/params")).distinct().collect()
+    assert [json.loads(r.params) for r in saved] == [jobs.best_params(space, trials)]
+
+
+def test_svm_recipe_exports_what_its_saved_pipeline_predicts(spark, sf0001, tmp_path):
+    spark.conf.set("steerage.work.dir", str(tmp_path))
+    try:
+        predicted = {r.passenger_id: r.survived for r in jobs.svm_recipe(spark, sf0001, trials=2).collect()}
+    finally:
+        spark.conf.unset("steerage.work.dir")
+    run = next(tmp_path.glob("svm_recipe-*"))
+    assert spark.read.parquet(str(run / "trials")).count() == 2
+    metric = spark.read.json(str(run / "metrics")).first()
+    assert metric["metric"] == "training_accuracy" and metric["value"] >= majority_share(jobs._labelled_rows(spark, sf0001))
+    exported = spark.read.csv(str(run / "submission*"), header=True, inferSchema=True)
+    assert exported.columns == ["PassengerId", "Survived"]
+    assert {r.PassengerId: r.Survived for r in exported.collect()} == predicted
+    # One passenger alone gets the prediction that it had among all.
+    one = unlabelled_current(spark, sf0001).limit(1).checkpoint()
+    alone = jobs.score_raw(PipelineModel.load(str(run / "pipeline")), one).first()
+    assert alone.survived == predicted[alone.passenger_id]
