@@ -34,7 +34,8 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, group_cols=()) -> Data
     present = df.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
     counts = present.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_cnt"))
     running = cumulative_sum(counts, g, ["_v"], "_cnt", "_cum")
-    sizes = counts.groupBy(*g).agg(F.sum("_cnt").alias("n"))
+    # From the running counts, which are stored: the input is read once.
+    sizes = running.groupBy(*g).agg(F.sum("_cnt").alias("n"))
     targets = (sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
                .withColumn("_pos", F.col("p") * (F.col("n") - 1))
                .withColumn("_lo", F.floor("_pos"))

@@ -39,3 +39,19 @@ def test_fare_clusters_are_stable_per_source(spark, sf001):
     out = features.fare_cluster_kmeans(spark, sf001).toPandas()
     for _, part in out.groupby("source"):
         assert_stable(part.fare.to_numpy(), part.fare_cluster.to_numpy(), 3)
+
+
+def test_slices_change_nothing(spark):
+    values = np.round(np.random.default_rng(8).gamma(2, 30, 3000), 1)
+    df = spark.createDataFrame(pd.DataFrame({"v": values}))
+    whole, cut = fit_bands(df, "v", 5, 1), fit_bands(df, "v", 5, 1, slice_values=40)
+    assert np.allclose(whole["centroids"], cut["centroids"])
+    assert_stable(values, np.searchsorted(cut["thresholds"], values, "left"), 5)
+
+
+def test_few_values(spark):
+    def fit(*values):
+        return fit_bands(spark.createDataFrame([(v,) for v in values], "v double"), "v", 3, 42)["centroids"]
+
+    assert fit(2.0, 2.0) == [2.0] and fit(1.0, 5.0, None, float("nan")) == [1.0, 5.0] and fit(None) == []
+    assert fit(*[1.0] * 500, 2.0, 3.0) == [1.0, 2.0, 3.0]
