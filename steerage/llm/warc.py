@@ -5,8 +5,9 @@ over filters on the record headers, and reads the headers of a record before
 anything else: the payload of a record that no filter lets through is skipped,
 not decoded.  ``option("payload", "false")`` skips all payloads.
 
-Writing needs no format of its own: a record ends in two line ends, which the
-text writer puts after each row, on any file system that Spark reaches.
+Written archives have each record compressed by itself, so that other tools can
+jump to one.  Tasks write to a pending folder; only the files of the attempts
+that Spark commits are moved to where readers look.
 """
 
 from __future__ import annotations
@@ -14,12 +15,16 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceReader, EqualTo, In, InputPartition, StringStartsWith)
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
+                                    StringStartsWith, WriterCommitMessage)
 
 from steerage.llm.tables import read_table, shared_path, stored
 
@@ -33,6 +38,8 @@ HEADERS = {"record_id": "warc-record-id", "record_type": "warc-type", "target_ur
 BATCH_BYTES = 8 << 20
 PARTITION_BYTES = 64 << 20
 REVISIT_FROM_BYTES = 100
+#: What the format's standard calls a record whose payload is stored in another one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 class WarcFiles(InputPartition):
@@ -134,8 +141,42 @@ class WarcReader(DataSourceReader):
             yield record
 
 
+@dataclass
+class WrittenFile(WriterCommitMessage):
+    name: str
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes rows of one column, the text of a record, as ``.warc.gz`` files."""
+
+    def __init__(self, path: str):
+        self.path, self.pending = path, f"_pending-{uuid.uuid4().hex}"
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
+        store, root = _file_system(self.path)
+        name = f"{uuid.uuid4().hex}.warc.gz"
+        store.create_dir(f"{root}/{self.pending}")
+        with store.open_output_stream(f"{root}/{self.pending}/{name}", compression=None) as out:
+            for batch in iterator:
+                for record in batch.column(0).cast(pa.binary()):
+                    out.write(gzip.compress(record.as_py() + b"\r\n\r\n", 6, mtime=0))
+        return WrittenFile(name)
+
+    def commit(self, messages) -> None:
+        store, root = _file_system(self.path)
+        for message in messages:
+            store.move(f"{root}/{self.pending}/{message.name}", f"{root}/{message.name}")
+        self.abort(messages)
+
+    def abort(self, messages) -> None:
+        """Remove the pending folder, with what attempts that failed left there."""
+        store, root = _file_system(self.path)
+        if store.get_file_info(f"{root}/{self.pending}").type == fs.FileType.Directory:
+            store.delete_dir(f"{root}/{self.pending}")
+
+
 class WarcSource(DataSource):
-    """``spark.read.format("warc").load(folder)``: one row per record of ``.warc`` and ``.gz`` files."""
+    """``format("warc")``: reads ``.warc`` and ``.gz`` files below a folder, one row per record, and writes records."""
 
     @classmethod
     def name(cls):
@@ -147,6 +188,9 @@ class WarcSource(DataSource):
     def reader(self, schema):
         return WarcReader(self.options)
 
+    def writer(self, schema, overwrite):
+        return WarcWriter(self.options["path"])
+
 
 def read_archives(spark: SparkSession, path: str, payload: bool = True) -> DataFrame:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -161,12 +205,13 @@ def _record(body, digest) -> F.Column:
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body)
     revisits = F.col("refers_to").isNotNull()
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     block = F.when(revisits, F.lit("")).otherwise(http)
     return F.concat(
         F.lit("WARC/1.0\r\n"), line("WARC-Type", F.when(revisits, "revisit").otherwise("response")),
-        line("WARC-Record-ID", urn(F.col("page_id"))),
+        line("WARC-Record-ID", urn(F.col("page_id"))), line("WARC-Date", now),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x1F]", "")),
-        F.when(revisits, F.concat(line("WARC-Refers-To", urn(F.col("refers_to"))),
+        F.when(revisits, F.concat(line("WARC-Profile", F.lit(SAME_PAYLOAD)), line("WARC-Refers-To", urn(F.col("refers_to"))),
                                   line("Payload-Length", F.octet_length(body).cast("string")))).otherwise(F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
@@ -186,8 +231,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = REVISIT_FROM
               .where("n > 1").drop("n"))
     repeats = (large.join(stored(firsts, "repeated-payloads"), "digest").where("page_id <> refers_to").distinct())
     records = bodies.join(stored(repeats, "revisits"), ["page_id", "digest"], "left")
-    (records.select(_record(F.col("body"), F.col("digest")).alias("value"))
-     .write.text(path, compression="gzip", lineSep="\r\n\r\n"))
+    pages.sparkSession.dataSource.register(WarcSource)
+    records.select(_record(F.col("body"), F.col("digest")).alias("record")).write.format("warc").mode("append").save(path)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:

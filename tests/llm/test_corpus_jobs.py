@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -162,6 +164,15 @@ def test_archives_filter_by_header_and_skip_payloads(spark, tmp_path):
         body, rows[2][2], ""}
     assert [r.refers_to for r in records.where("record_type = 'revisit'").collect()] == ["<urn:page:1>"]
     assert records.where(F.col("target_uri").startswith("http://a/")).count() == 2
+    files = sorted(tmp_path.glob("files/*"))
+    assert files and all(file.name.endswith(".warc.gz") for file in files)
+    members = b"".join(file.read_bytes() for file in files).split(b"\x1f\x8b\x08\x00")[1:]
+    assert len(members) == len(rows)  # one for each record
+    for member in members:
+        record = gzip.decompress(b"\x1f\x8b\x08\x00" + member)
+        assert record.startswith(b"WARC/1.0\r\n") and record.endswith(b"\r\n\r\n")
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", record)
+        assert (b"WARC-Profile: http" in record) == (b"WARC-Type: revisit" in record)
     heads = warc.read_archives(spark, f"{tmp_path}/files", payload=False).collect()
     assert {r.payload for r in heads} == {None} and sorted(r.payload_length for r in heads) == [0, 12, 203, 203]
 
