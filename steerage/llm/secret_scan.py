@@ -58,8 +58,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     last_name = lambda x: F.element_at(F.split(F.regexp_replace(x, r"[\"'=:>)\]]+$", ""), r"[^\p{L}\p{N}_.\-]+"), -1)
     spaced = F.when(F.col("part_no") > 0, "").when(F.col("before").isin("=", ":", ":=", "=>"), last_name("before2")).when(
         F.col("before").rlike("[=:]>?$"), last_name("before")).otherwise("")
-    value = F.regexp_replace(F.regexp_replace("part", f"^{OPENING}({NAME}{ASSIGNS})?{OPENING}", ""),
-                             r"[\"')}\].,;:!?]+$", "")
+    given = F.regexp_replace("part", f"^{OPENING}{NAME}{ASSIGNS}", "")
+    quoted = F.regexp_extract(given, r"^[({\[]*([\"'])(.+?)\1", 2)  # ends at its quote, whatever follows
+    bare = F.regexp_replace(F.regexp_replace(given, f"^{OPENING}", ""), r"[\"')}\].,;:!?]+$", "")
+    value = F.when(quoted != "", quoted).otherwise(bare)
     return (found.select("doc_id", "word_no", "before", "after", F.when(inline != "", inline).otherwise(spaced).alias("name"),
                          value.alias("value"))
             .where((F.length("value") > 0) & (is_long(F.col("value")) | F.col("name").rlike(SECRET_NAMES))))
@@ -67,7 +69,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
 def dictionary(docs: DataFrame, least_documents: int = DICTIONARY_DOCUMENTS) -> DataFrame:
     """Words of four letters and more that stand in enough documents, counted over all of them."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,12})(?!\p{L})"), F.lit(1)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     return (docs.select(F.explode(words).alias("part")).groupBy("part").agg(F.count("*").alias("n"))
             .where(F.col("n") >= least_documents).select("part"))
 
@@ -90,26 +92,33 @@ def with_features(found: DataFrame, known_words: DataFrame) -> DataFrame:
             .withColumn("path_marks", share(r"[^/\\.@]").cast("double"))
             .withColumn("assigned", (F.col("name") != "").cast("double"))
             .withColumn("letters_before", F.col("before").rlike(r"\p{L}").cast("double"))
-            .withColumn("name_word", F.lower("name")).drop("covered"))
+            .withColumn("name_word", F.lower("name"))
+            .withColumn("word_after", F.regexp_extract(F.lower("after"), r"\p{L}+", 0)).drop("covered"))
 
 
 def settled_findings(found: DataFrame) -> DataFrame:
-    """Findings whose form alone tells what they are, with ``label`` 1 for secrets and 0 for others."""
+    """Findings whose form alone tells what they are, with ``label`` 1 for secrets and 0 for others.
+
+    Names decide many of these labels, so they and the word before, which
+    holds the name or its ``=``, are blanked: the forest would learn the rule
+    above instead of what secrets look like.
+    """
     named, plain = F.col("name").rlike(SECRET_NAMES), F.col("dictionary_share") > 0.5
     label = (F.when(F.col("value").rlike(KEY_FORMATS) | (named & ~plain), 1.0)
              .when(~named & (F.col("value").rlike(HARMLESS) | plain), 0.0))
-    return found.withColumn("label", label).where("label is not null")
+    return found.withColumn("label", label).where("label is not null").withColumns(
+        {"name_word": F.lit(""), "assigned": F.lit(0.0), "letters_before": F.lit(0.0)})
 
 
 def fit_forest(labelled: DataFrame) -> PipelineModel | None:
     """Fit on at most ``TRAINING_FINDINGS`` labelled findings; None where one of the labels is missing."""
     draw = F.xxhash64("value", "doc_id", "word_no")
-    sample = stored(labelled.select(*NUMERIC, "name_word", "label", draw.alias("draw"))
+    sample = stored(labelled.select(*NUMERIC, "name_word", "word_after", "label", draw.alias("draw"))
                     .orderBy("draw").limit(TRAINING_FINDINGS), "labelled-findings")
     if sample.select("label").distinct().count() < 2:
         return None
     return Pipeline(stages=[
-        FeatureHasher(inputCols=["name_word"], outputCol="around", numFeatures=32),
+        FeatureHasher(inputCols=["name_word", "word_after"], outputCol="around", numFeatures=32),
         VectorAssembler(inputCols=[*NUMERIC, "around"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SEED, featureSubsetStrategy="sqrt"),
     ]).fit(sample)
