@@ -4,9 +4,14 @@ Every source gets a target number of words.  A target of 1.3 times the
 source's size means one whole copy of each of its documents and a sample of
 0.3 copies on top.  For the sample each document draws a fixed random number u
 from its id and ranks by its odds over its odds of inclusion,
-``(u / (1 - u)) / (p / (1 - p))``; the first documents whose words fill the
-rest are taken.  Ranks and running sums are computed over range partitions,
-so a source holding a third of the corpus is spread over many tasks.
+``(u / (1 - u)) / (p / (1 - p))``.  The odds of inclusion are those of the
+sample's share, divided by how much longer the document is than the source's
+average: a very long document would take the place of many others.
+
+The first documents whose words fit are taken.  Where one is too long for what
+is still missing, it is passed over, and the sample goes on down the order.
+Ranks and running sums are computed over range partitions, so a source holding
+a third of the corpus is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -23,7 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_COPIES = 2.0
-CLOSING_DOCUMENTS = 3
+#: A source is full when less than this part of its target is missing.
+NEAR = 0.001
 
 
 def source_targets(sizes: DataFrame, weights, share: float, most: float) -> DataFrame:
@@ -37,7 +43,7 @@ def source_targets(sizes: DataFrame, weights, share: float, most: float) -> Data
     ordered = Window.orderBy(F.col("source").asc_nulls_last())
     by_fill = Window.orderBy("fill", "source_no")
     before, everything = by_fill.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(F.lit(1))
-    totals = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size"))
               .withColumn("source_no", F.row_number().over(ordered) - 1)
               .withColumn("weight", F.element_at(F.array(*map(F.lit, weights)),
                                                  (F.col("source_no") % len(weights) + 1).cast("int")))
@@ -48,7 +54,7 @@ def source_targets(sizes: DataFrame, weights, share: float, most: float) -> Data
     leveled = totals.withColumn("level", level)
     holds = F.min_by("level", F.when(F.col("level") <= F.col("fill"), F.struct("fill", "source_no"))).over(everything)
     return leveled.withColumn("level", holds).select(
-        "source", "source_no", "source_size",
+        "source", "source_no", "source_size", "mean_size",
         F.least("most", F.coalesce(F.col("level") * F.col("weight"), F.col("most"))).alias("target"))
 
 
@@ -57,15 +63,15 @@ def mix_sources(docs: DataFrame, weights=SOURCE_WEIGHTS, share: float = SHARE, m
     """One row per document: doc_id, size, source_size, target, taken, copies.
 
     ``copies`` is how often the mix repeats the document and ``taken`` the
-    words this gives.  A source's words miss its target by less than one
-    document: the last ones are those closest in size to what is still
-    missing.  Documents without words, and null texts, get the whole copies
-    of their source and never a sampled one.  Rows that repeat a doc_id are
-    drawn one by one.  Null sources form one source.  The same rows and seed
+    words this gives.  A source's words miss its target by less than
+    ``NEAR`` of it, or by less than the shortest document left out.  Documents
+    without words, and null texts, get the whole copies of their source and
+    never a sampled one.  Rows that repeat a doc_id share their random number
+    and are taken one by one.  Null sources form one source.  The same rows and seed
     give the same mix in any layout.
     """
     sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                               .cast("long").alias("size")), "document-sizes")
+                               .cast("long").alias("size"), F.monotonically_increasing_id().alias("row")), "document-sizes")
     targets = stored(source_targets(sizes, weights, share, most), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
@@ -74,35 +80,34 @@ def mix_sources(docs: DataFrame, weights=SOURCE_WEIGHTS, share: float = SHARE, m
                .withColumn("whole", F.floor(rate)).withColumn("chance", rate - F.col("whole"))
                .withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
                .withColumn("rank", F.when((F.col("chance") > 0) & (F.col("size") > 0),
-                                          odds(draw) / odds(F.col("chance"))).otherwise(F.lit(float("inf")))))
-    running = stored(cumulative_sum(planned.drop("of", "source"), ["source_no"], ["rank", "doc_id", "size"], "size",
-                                    "words"), "ranked-documents")
-    sampled = (F.col("rank") < float("inf")) & (F.col("words") <= F.col("missing"))
-    closing = stored(_closing_documents(running, sampled), "closing-documents")
-    copies = F.col("whole") + F.when(sampled | F.coalesce("closes", F.lit(False)), 1).otherwise(0)
-    return (running.join(closing, ["source_no", "doc_id", "rank", "size"], "left")
+                                          odds(draw) / (odds(F.col("chance")) * F.col("mean_size") / F.col("size")))))
+    sampled = stored(_sample(planned), "sampled-documents")
+    copies = F.col("whole") + F.coalesce("sampled", F.lit(0))
+    return (planned.join(sampled, "row", "left")
             .select("doc_id", "size", "source_size", "target",
                     (copies * F.col("size")).cast("long").alias("taken"), copies.cast("int").alias("copies")))
 
 
-def _closing_documents(running: DataFrame, sampled) -> DataFrame:
-    """The documents that fill what the sampled ones leave open, those that fit best first.
+def _sample(planned: DataFrame) -> DataFrame:
+    """The rows whose documents get one more copy: row, sampled.
 
-    Works on one candidate for each source and document size, the first by rank.
+    Each round takes documents in order up to the first that is too long for
+    what is missing, which is then less than that document.
     """
-    gaps = running.groupBy("source_no").agg(
-        (F.first("missing") - F.coalesce(F.max(F.when(sampled, F.col("words"))), F.lit(0))).alias("gap"))
-    left = stored(running.where(~sampled & (F.col("rank") < float("inf"))).groupBy("source_no", "size")
-                  .agg(F.min(F.struct("rank", "doc_id")).alias("first")).join(gaps, "source_no"), "candidates")
+    waiting = planned.where("rank IS NOT NULL").select(
+        "source_no", "row", "doc_id", "size", "rank", "missing", (NEAR * F.col("target")).alias("near"))
     chosen = []
-    for _ in range(CLOSING_DOCUMENTS):
-        best = (left.where("abs(gap - size) < gap").groupBy("source_no")
-                .agg(F.min(F.struct(F.abs(F.col("gap") - F.col("size")).alias("miss"), "first", "size")).alias("best")))
-        chosen.append(best.select("source_no", "best.first.doc_id", "best.first.rank", "best.size"))
-        taken = chosen[-1].select("source_no", F.col("size").alias("gone"))
-        left = (left.join(taken, "source_no").where("size <> gone")
-                .withColumn("gap", F.col("gap") - F.col("gone")).drop("gone"))
-    return reduce(DataFrame.union, chosen).withColumn("closes", F.lit(True))
+    while True:
+        fitting = waiting.where("size <= missing AND missing > near")
+        if chosen and fitting.isEmpty():
+            return reduce(DataFrame.union, chosen).withColumn("sampled", F.lit(1))
+        running = stored(cumulative_sum(fitting, ["source_no"], ["rank", "doc_id", "size", "row"], "size", "words"),
+                         "sample-order")
+        taken = running.where("words <= missing")
+        chosen.append(taken.select("row"))
+        words = stored(taken.groupBy("source_no").agg(F.sum("size").alias("taken")), "sampled-words")
+        waiting = (running.where("words > missing").join(words, "source_no")
+                   .withColumn("missing", F.col("missing") - F.col("taken")).drop("words", "taken"))
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

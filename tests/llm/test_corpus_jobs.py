@@ -117,6 +117,28 @@ def test_mix_reaches_targets_and_repeats_itself(docs):
     assert all(target <= 2 * size + 1e-6 for size, target in targets.items())
 
 
+def test_mix_fills_every_source(spark):
+    draw = random.Random(9)
+    # Many short documents, some long ones, and one that is a quarter of its source.
+    sizes = [(s, draw.choice([1, 5, 40, 900])) for s in "abcde" for _ in range(80)] + [("b", 6000), (None, 7), (None, 7)]
+    rows = [(i % 390, "w " * size, source) for i, (source, size) in enumerate(sizes)]
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert Counter((r.doc_id, r.size) for r in mixed) == Counter((i, len(t) // 2) for i, t, _ in rows)
+    for target, size in {(r.target, r.source_size) for r in mixed}:
+        own = [r for r in mixed if (r.target, r.source_size) == (target, size)]
+        missing = target - sum(r.taken for r in own)
+        left_out = [r.size for r in own if r.copies < max(r.copies for r in own)]
+        assert -1e-6 <= missing < max(0.001 * target, min(left_out, default=1e-6))
+
+
+def test_long_documents_are_sampled_less_often(spark):
+    rows = [(i, "w " * (10 if i % 2 else 100), "a") for i in range(2000)]
+    mixed = source_mix.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    short, long = (sum(r.copies - 1 for r in mixed if r.size == size) / 1000 for size in (10, 100))
+    # Odds of inclusion are inverse to length.
+    assert short / (1 - short) == pytest.approx(10 * long / (1 - long), rel=0.4)
+
+
 def test_kneser_ney_probabilities_add_up(docs):
     table = ngram_quality.count_ngrams(docs.select(F.coalesce("text", F.lit("")).alias("text"))).toPandas()
     model = ngram_quality.KneserNey(table["gram"].to_numpy(), table["n"].to_numpy())
