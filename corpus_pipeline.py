@@ -44,8 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat and sample documents so that the sources reach their target weights."""
     copies = source_mix.mix_sources(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
     copies = stored(copies.where("copies > 0"), "copies").hint("merge")
-    return (docs.join(copies, docs.doc_id.eqNullSafe(copies.mixed_id))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    documents = docs.select(F.struct("*").alias("document"))  # whose columns may have any names
+    mixed = documents.join(copies, F.col("document.doc_id").eqNullSafe(F.col("mixed_id")))
+    return mixed.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
