@@ -163,6 +163,12 @@ def test_scores_follow_the_definition(docs, texts):
         assert found[i].score < 0 and found[i].n_tokens == len(words) + 1
 
 
+def test_documents_without_an_id_are_counted_once(spark):
+    rows = [(None, "one two"), (None, None), (2, "two")]
+    found = context_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.train_tokens for r in found} == {6} and not any(r.held_out for r in found)
+
+
 def test_tokens_equal_those_of_the_library(docs, texts):
     from tokenizers import Tokenizer
 
