@@ -37,6 +37,7 @@ MODEL_SEED = 41
 # Boosted-tree settings used when no search result is given, moved into the bounds of the stored space.
 BOOSTED_DEFAULTS = {"n_estimators": 100, "max_depth": 4, "learning_rate": 0.1, "gamma": 0.0, "subsample": 1.0,
                     "colsample_bytree": 1.0, "min_child_weight": 1.0}
+SVM_DEFAULTS = {"C": 1.0, "kernel": "linear"}
 
 
 def _predictions(scored: DataFrame) -> DataFrame:
@@ -120,10 +121,19 @@ def _fit_boosted(train: DataFrame, params: dict):
     return pipe.fit(train)
 
 
+def _defaults_in_space(spark: SparkSession, base_dir: str, space_name: str, defaults: dict) -> dict:
+    return {p.name: p.nearest(defaults.get(p.name, p.low))
+            for p in load_space(read_table(spark, base_dir, "search_space"), space_name)}
+
+
 def default_boosted_params(spark: SparkSession, base_dir: str) -> dict:
     """The default setting of every parameter of the stored boosted space, within its bounds."""
-    return {p.name: p.nearest(BOOSTED_DEFAULTS.get(p.name, p.low))
-            for p in load_space(read_table(spark, base_dir, "search_space"), "boosted")}
+    return _defaults_in_space(spark, base_dir, "boosted", BOOSTED_DEFAULTS)
+
+
+def default_svm_params(spark: SparkSession, base_dir: str) -> dict:
+    """The default setting of every parameter of the stored SVM space, within its bounds."""
+    return _defaults_in_space(spark, base_dir, "svm", SVM_DEFAULTS)
 
 
 def boosted_trees_train(spark: SparkSession, base_dir: str, params: dict | None = None) -> DataFrame:
