@@ -5,7 +5,9 @@ The 64 bits of a fingerprint fall into 32 segments of two.  Their bit counts
 the number of differing bits.  Points within distance 4 agree in full on at
 least three of seven groups of segments, so each fingerprint enters 35 grid
 cells, one for each choice of three groups, and any two linked fingerprints
-share a cell.  Inside a cell the bits themselves are compared.
+share a cell.  Large tables use more groups, as their cells would fill up.
+Inside a cell the Manhattan distance is a first test, and the bits of the pairs
+that pass it are compared.
 
 Equal fingerprints are one point, however many documents have them.  A cell
 gives links that connect its members, not all pairs of them.
@@ -29,6 +31,7 @@ MAX_BITS = 4
 SEED = 42
 EVEN_BITS = 0x5555555555555555
 SMALL_CELL = 16
+FULL_CELL = 4096  # fingerprints in the fullest cell, if their bits were random
 SHINGLES_AT_ONCE = 1 << 16
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 TO_LOWER = bytes.maketrans(UPPER, LOWER)
@@ -50,6 +53,22 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * total > count).tobytes(), "big")
 
 
+def agreeing_groups(points: int, max_bits: int) -> int:
+    """How many groups of segments make a cell for a table of so many fingerprints.
+
+    The likeliest value of a segment, one bit of two, has a chance of a half.
+    More groups cut finer cells and put each fingerprint into more of them.
+    """
+    enough = (r for r in range(3, 32 - max_bits) if points <= FULL_CELL * 2 ** (32 * r / (max_bits + r)))
+    return next(enough, 32 - max_bits)
+
+
+def segment_counts(bits: np.ndarray) -> np.ndarray:
+    """The bits of each segment in order, ones last: they differ in as many bits as the counts' Manhattan distance."""
+    even, shifted = np.uint64(EVEN_BITS), bits >> np.uint64(1)
+    return (bits | shifted) & even | (bits & shifted & even) << np.uint64(1)
+
+
 def _grid(max_bits: int, agree: int = 3) -> list[int]:
     """Masks of the segment groups that must agree: every ``agree`` of ``max_bits + agree`` groups."""
     groups = [sum(3 << 2 * int(s) for s in part) for part in np.array_split(np.arange(32), max_bits + agree)]
@@ -60,14 +79,22 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _spanning(bits: np.ndarray, max_bits: int):
+def _near(bits: np.ndarray, counts: np.ndarray, left, right: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which pairs of rows differ in at most ``max_bits`` bits; ``left`` is one row or as many as ``right``."""
+    near = np.bitwise_count(counts[right] ^ counts[left]) <= max_bits
+    some = np.flatnonzero(near)
+    near[some] = np.bitwise_count(bits[right[some]] ^ bits[left if np.ndim(left) == 0 else left[some]]) <= max_bits
+    return near
+
+
+def _spanning(bits: np.ndarray, counts: np.ndarray, max_bits: int):
     """Links (i, j) that connect the members of a cell as all their links would."""
     rest = np.arange(len(bits))
     while len(rest):
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
             at = front.pop()
-            near = np.bitwise_count(bits[rest] ^ bits[at]) <= max_bits
+            near = _near(bits, counts, at, rest, max_bits)
             if near.any():
                 yield np.full(near.sum(), at), rest[near]
                 front.extend(rest[near])
@@ -78,18 +105,18 @@ def cell_links(cell: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.nd
     """Links between rows that share a cell; ``cell`` is sorted."""
     starts = np.flatnonzero(np.diff(cell, prepend=cell[0] - 1))
     sizes = np.diff(starts, append=len(cell))
-    left, right = [], []
+    left, right, counts = [], [], segment_counts(bits)
     after = np.repeat(starts + sizes, sizes) - np.arange(len(cell))  # rows of the cell from here on
     small = np.repeat(sizes <= SMALL_CELL, sizes)
     for step in range(1, SMALL_CELL):
         rows = np.flatnonzero(small & (after > step))
         if not len(rows):
             break
-        rows = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= max_bits]
+        rows = rows[_near(bits, counts, rows, rows + step, max_bits)]
         left.append(rows)
         right.append(rows + step)
     for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL]):
-        for a, b in _spanning(bits[start:start + size], max_bits):
+        for a, b in _spanning(bits[start:start + size], counts[start:start + size], max_bits):
             left.append(a + start)
             right.append(b + start)
     return np.concatenate(left or [np.empty(0, int)]), np.concatenate(right or [np.empty(0, int)])
@@ -100,11 +127,11 @@ def near_fingerprints(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     They connect what all such links connect.
     """
-    masks = _grid(max_bits)
-    # The bit counts of all segments in one number: a sum of two bits is their exclusive or and their carry.
-    low, high = F.lit(_signed(EVEN_BITS)), F.shiftrightunsigned("bits", 1)
-    counts = (F.col("bits").bitwiseXOR(high).bitwiseAND(low)
-              .bitwiseOR(F.shiftleft(F.col("bits").bitwiseAND(high).bitwiseAND(low), 1)))
+    masks = _grid(max_bits, agreeing_groups(points.count(), max_bits))
+    # The bit counts of all segments in one number, as in segment_counts.
+    even, shifted = F.lit(EVEN_BITS), F.shiftrightunsigned("bits", 1)
+    counts = (F.col("bits").bitwiseOR(shifted).bitwiseAND(even)
+              .bitwiseOR(F.shiftleft(F.col("bits").bitwiseAND(shifted).bitwiseAND(even), 1)))
     cells = points.select("id", "bits", F.explode(F.array(*[
         F.xxhash64(F.lit(n), counts.bitwiseAND(F.lit(_signed(mask)))) for n, mask in enumerate(masks)])).alias("cell"))
     spread = cells.repartition(shuffle_partitions(points.sparkSession), "cell").sortWithinPartitions("cell")
