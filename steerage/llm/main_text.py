@@ -194,11 +194,18 @@ def training_rows(pages: list[str]) -> list[tuple[float, np.ndarray]]:
     return rows
 
 
+def training_pages(pages: DataFrame, limit: int = TRAINING_PAGES) -> list[str]:
+    """The pages of the smallest hashes, each once.  Hashes are drawn first, so that only these pages' texts move."""
+    drawn = (pages.where(F.length("html").between(1, TRAINING_PAGE_CHARS))
+             .select("html", F.xxhash64("page_id", "html").alias("draw")))
+    last = drawn.select("draw").distinct().orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
+    found = drawn.where(F.col("draw") <= last).dropDuplicates(["draw"]).collect() if last is not None else []
+    return [row["html"] for row in sorted(found, key=lambda row: row["draw"])]
+
+
 def fit_trees(pages: DataFrame) -> list[tuple[float, list[tuple]]]:
     """Boosted trees as (weight, nodes); a node is (feature, threshold, left, right, value)."""
-    sample = (pages.where(F.length("html").between(1, TRAINING_PAGE_CHARS))
-              .orderBy(F.xxhash64("page_id", "html")).limit(TRAINING_PAGES).collect())
-    rows = training_rows([row["html"] for row in sample])
+    rows = training_rows(training_pages(pages))
     if len({label for label, _ in rows}) < 2:
         return []
     table = pages.sparkSession.createDataFrame([(label, Vectors.dense(x)) for label, x in rows], ["label", "features"])
