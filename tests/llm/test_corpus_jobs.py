@@ -141,7 +141,7 @@ def test_long_documents_are_sampled_less_often(spark):
 
 def test_kneser_ney_probabilities_add_up(docs):
     table = ngram_quality.count_ngrams(docs.select(F.coalesce("text", F.lit("")).alias("text"))).toPandas()
-    model = ngram_quality.KneserNey(table["gram"].to_numpy(), table["n"].to_numpy())
+    model = ngram_quality.WordModel(table["gram"].to_numpy(), table["n"].to_numpy()).spelling
     for context in (0, int(table["gram"].iloc[0]) >> 6, 63 * 64 + 5):
         assert (10 ** model.score(context * 64 + np.arange(64))).sum() == pytest.approx(1, abs=1e-6)
 
