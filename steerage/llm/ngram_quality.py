@@ -111,6 +111,19 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each text of ``texts`` (text, text_key) once.
+
+    Only texts with copies are shuffled, as long as their keys are few enough
+    for Spark to broadcast; beyond that both joins are merge joins.
+    """
+    repeated = stored(texts.groupBy("text_key").count().where("count > 1")
+                      .select(F.col("text_key").alias("repeated_key")), "repeated-texts")
+    has_copies = texts.text_key == repeated.repeated_key
+    return (texts.join(repeated, has_copies, "left_anti").select("text")
+            .union(texts.join(repeated, has_copies, "left_semi").dropDuplicates(["text_key"]).select("text")))
+
+
 def discounts(n: np.ndarray) -> np.ndarray:
     """What modified Kneser-Ney takes from each count."""
     often = [max(1, int((n == k).sum())) for k in range(1, 5)]
@@ -216,7 +229,7 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    table = count_ngrams(texts.dropDuplicates(["text_key"])).toArrow()  # at most 64^4 + 2^20 rows
+    table = count_ngrams(distinct_texts(texts.select("text", "text_key"))).toArrow()  # at most 64^4 + 2^20 rows
     model = docs.sparkSession.sparkContext.broadcast(
         WordModel(table.column("gram").to_numpy(), table.column("n").to_numpy()) if len(table) else None)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from steerage.llm import ngram_quality
 
@@ -50,3 +52,16 @@ def test_odd_words_in_ordinary_letters_are_rejected(spark):
     judged = ngram_quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
     kept = {row.doc_id for row in judged if row.kept}
     assert len(kept & set(range(80))) >= 78 and not kept & set(range(80, 84))
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10485760", "-1"])
+def test_each_text_counts_once(spark, broadcast_bytes):
+    texts = ["a b", "", "c", "A b"] + ["copied text"] * 50 + ["", "c"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    try:
+        rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("text_key", F.xxhash64("text"))
+        found = [row.text for row in ngram_quality.distinct_texts(rows).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(found) == sorted(set(texts))
