@@ -119,6 +119,17 @@ def test_search_fits_reach_the_optimum_of_spark_fits(spark, svm_split):
         assert objective(ours, cost) <= 1.01 * objective(np.append(model.coefficients.toArray(), model.intercept), cost)
 
 
+def test_kernel_fit_takes_few_passes(spark, svm_split):
+    train = svm_split[0].checkpoint()
+    pipe = Pipeline(stages=[stages.RandomFourier(inputCol="fv", outputCol="kf", seed=7),
+                            models.SoftMarginSVC(featuresCol="kf", C=1.0)])
+    context = spark.sparkContext
+    context.setJobGroup("kernel-fit", "one fit")
+    pipe.fit(train)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("kernel-fit")) < 60
+
+
 def test_search_scores_beat_the_majority_class(spark, sf001):
     rows = jobs._labelled_rows(spark, sf001)
     folds = tuning.prepare_folds(jobs._with_folds(rows, 3), models.svm_preprocessing(), 3)
