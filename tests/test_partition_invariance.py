@@ -4,10 +4,11 @@ give the same rows when Spark lays the data out differently."""
 from __future__ import annotations
 
 import pytest
-
 from table_checks import assert_same_rows
 from test_reference_sql import CASES
 
+from steerage.sources.passengers import passenger_union_frame
+
 # Jobs built on distributed running counts, exact quantiles, rank windows or
 # the blocked neighbour search: the layouts most likely to show up an error.
 LAYOUT_SENSITIVE = ["describe_numeric", "fare_share_median_by_class", "score_auc_by_column", "age_knn_impute",
@@ -34,3 +35,12 @@ def other_layout(spark):
 def test_same_rows_under_another_layout(name, other_layout, sf001, duck001):
     job, sql = CASES[name]
     assert_same_rows(job(other_layout, sf001).toPandas(), duck001.sql(sql).df())
+
+
+def test_union_of_some_columns_moves_no_others(spark, sf0001):
+    some = ["passenger_id", "pclass", "ticket"]
+    found = passenger_union_frame(spark, sf0001, columns=some)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "received_at" in plan and "cabin" not in plan
+    whole = passenger_union_frame(spark, sf0001).select(*some, "source")
+    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
