@@ -143,10 +143,14 @@ PASSENGER_VERSION_HISTORY_SQL = _version_history_sql()
 
 def ticket_consistency_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickets whose passengers disagree on class or on the (present) fare."""
-    union = passenger_union_frame(spark, base_dir).where(F.col("ticket").isNotNull())
-    per_ticket = union.groupBy("ticket").agg(
-        F.count(F.lit(1)).alias("passengers"), F.count_distinct("pclass").alias("classes"),
-        F.count_distinct("fare").alias("fares"), F.count(F.when(F.col("fare").isNull(), 1)).alias("missing_fares"))
+    union = passenger_union_frame(spark, base_dir, columns=["passenger_id", "pclass", "ticket", "fare"]).where(
+        F.col("ticket").isNotNull())
+    # Counted first: the distinct counts need several copies of each row they see.
+    alike = union.groupBy("ticket", "pclass", "fare").agg(F.count(F.lit(1)).alias("n"))
+    per_ticket = alike.groupBy("ticket").agg(
+        F.sum("n").alias("passengers"), F.count_distinct("pclass").alias("classes"),
+        F.count_distinct("fare").alias("fares"),
+        F.coalesce(F.sum(F.when(F.col("fare").isNull(), F.col("n"))), F.lit(0)).alias("missing_fares"))
     return per_ticket.where((F.col("classes") > 1) | (F.col("fares") > 1)).select(
         "ticket", *[F.col(c).cast("long") for c in ["passengers", "classes", "fares", "missing_fares"]])
 

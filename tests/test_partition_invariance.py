@@ -7,6 +7,7 @@ import pytest
 from table_checks import assert_same_rows
 from test_reference_sql import CASES
 
+from steerage.plans import stores
 from steerage.sources.passengers import passenger_union_frame
 
 # Jobs built on distributed running counts, exact quantiles, rank windows or
@@ -44,3 +45,8 @@ def test_union_of_some_columns_moves_no_others(spark, sf0001):
     assert "received_at" in plan and "cabin" not in plan
     whole = passenger_union_frame(spark, sf0001).select(*some, "source")
     assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+
+
+def test_ticket_consistency_moves_tickets_only(spark, sf0001):
+    plan = stores.ticket_consistency_check(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "fare" in plan and "cabin" not in plan
