@@ -38,15 +38,20 @@ def test_same_rows_under_another_layout(name, other_layout, sf001, duck001):
     assert_same_rows(job(other_layout, sf001).toPandas(), duck001.sql(sql).df())
 
 
+def moved(df) -> str:
+    """The plan of ``df`` but for its scans, which list all columns of a file."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "Relation" not in line)
+
+
 def test_union_of_some_columns_moves_no_others(spark, sf0001):
     some = ["passenger_id", "pclass", "ticket"]
     found = passenger_union_frame(spark, sf0001, columns=some)
-    plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert "received_at" in plan and "cabin" not in plan
     whole = passenger_union_frame(spark, sf0001).select(*some, "source")
-    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+    assert "cabin" in moved(whole) and "cabin" not in moved(found)
+    assert sorted(found.collect()) == sorted(whole.collect())
 
 
 def test_ticket_consistency_moves_tickets_only(spark, sf0001):
-    plan = stores.ticket_consistency_check(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    plan = moved(stores.ticket_consistency_check(spark, sf0001))
     assert "fare" in plan and "cabin" not in plan
