@@ -141,6 +141,12 @@ def test_search_scores_beat_the_majority_class(spark, sf001):
     assert np.allclose(scores, spark_scores, atol=0.02)
 
 
+def test_folds_store_only_what_fits_read(spark, sf0001):
+    rows = jobs._with_folds(jobs._labelled_rows(spark, sf0001), 2)
+    for fold in tuning.prepare_folds(rows, models.svm_preprocessing(), 2):
+        assert fold.train.columns == fold.valid.columns == ["passenger_id", "label", "fold", "features"]
+
+
 def test_unknown_parameter_is_rejected():
     with pytest.raises(ValueError):
         models.svm_classifier({"C": 1.0, "shrinking": True})
