@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from steerage.operators import boosting, evaluate, models
+from steerage.operators import boosting, evaluate, models, tuning
 
 
 @pytest.fixture(scope="module")
@@ -45,3 +45,13 @@ def test_equal_rows_weigh_by_their_number(spark, rows):
     assert once.positive.sum() + once.negative.sum() == 4000
     same = [boosting.fit_trees(cells, {"maxIter": 5}, 1).margins(once.codes) for cells in (once, thrice)]
     assert np.allclose(*same)
+
+
+def test_searched_scores_equal_those_of_whole_fits(rows):
+    settings = models.boosted_params({"n_estimators": 5, "max_depth": 3, "subsample": 0.8})
+    found = boosting.FoldTrees(rows, 4, 41)([settings, settings | {"maxDepth": 1}])
+    folds = tuning.prepare_folds(rows, [], 4)
+    plain = tuning.cross_validate(folds, models.boosted_classifier({"n_estimators": 5, "max_depth": 3, "subsample": 0.8}),
+                                  "roc_auc")
+    assert found[0] == pytest.approx(sum(score for _, _, score in plain) / 4, abs=1e-9)
+    assert found[0] > found[1] > 0.5
