@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from steerage.operators import evaluate
 from steerage.operators.models import margin_of
 from steerage.operators.ranking import row_number_within
-from steerage.plans.models import (_fit_boosted, _group_table, _labelled_rows, _training_part, default_boosted_params,
-                                   fit_svm_pipeline)
+from steerage.plans.models import (_fit_boosted, _group_table, _labelled_rows, _svm_rows, _training_part,
+                                   default_boosted_params, fit_svm_pipeline)
 from steerage.session import checkpoint_dir
 from steerage.sources.passengers import FEATURE_SOURCE_COLUMNS
 
@@ -52,7 +52,7 @@ def permutation_importance(spark: SparkSession, base_dir: str, params: dict | No
 def recipe_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """The SVM and the boosted trees, learned from one training part and judged on one holdout."""
     checkpoint_dir(spark)
-    train, holdout = _training_part(_labelled_rows(spark, base_dir))
+    train, holdout = _training_part(_svm_rows(spark, base_dir))
     svm = fit_svm_pipeline(train, SVM_SETTING).transform(holdout)
     group_train, group_holdout = _training_part(_group_table(spark, base_dir))
     boosted = _fit_boosted(group_train, default_boosted_params(spark, base_dir)).transform(group_holdout)
