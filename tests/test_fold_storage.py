@@ -7,7 +7,7 @@ import os
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from steerage.operators import tuning
+from steerage.operators import soft_margin, tuning
 
 
 def test_folds_are_views_of_the_stored_rows(spark):
@@ -18,3 +18,9 @@ def test_folds_are_views_of_the_stored_rows(spark):
     folds = tuning.prepare_folds(rows, [], 5)
     assert set(os.listdir(folder)) == before
     assert [(f.train.count(), f.valid.count()) for f in folds] == [(80, 20)] * 5
+
+
+def test_indicators_take_little_room_in_a_fit(spark):
+    x = F.array(F.rand(1), *[(F.col("id") % n == 0).cast("double") for n in range(2, 17)])
+    blocks = soft_margin._packed(spark.range(0, 20_000, 1, 2).select(x.alias("x"), F.lit(1.0).alias("label")))
+    assert blocks.agg(F.sum(F.length("block"))).first()[0] < 20_000 * 17 * 8 / 3
