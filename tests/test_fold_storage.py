@@ -7,7 +7,8 @@ import os
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from steerage.operators import soft_margin, tuning
+from steerage.operators import soft_margin, svm_search, tuning
+from steerage.operators.evaluate import seeded_hash
 
 
 def test_folds_are_views_of_the_stored_rows(spark):
@@ -24,3 +25,10 @@ def test_indicators_take_little_room_in_a_fit(spark):
     x = F.array(F.rand(1), *[(F.col("id") % n == 0).cast("double") for n in range(2, 17)])
     blocks = soft_margin._packed(spark.range(0, 20_000, 1, 2).select(x.alias("x"), F.lit(1.0).alias("label")))
     assert blocks.agg(F.sum(F.length("block"))).first()[0] < 20_000 * 17 * 8 / 3
+
+
+def test_few_rows_are_sorted_for_the_first_ones(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("passenger_id")).withColumn("draw", seeded_hash(svm_search.SAMPLE_SEED))
+    some = svm_search.lowest(rows, 1000, 20_000)
+    assert 1000 <= some.count() < 1500
+    assert some.orderBy("draw").limit(1000).collect() == rows.orderBy("draw").limit(1000).collect()
