@@ -87,15 +87,17 @@ def field(name: str) -> Column:
     return F.col(f"f_{name}")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its file's header, a ``status`` and the parsed fields.
 
+    Give ``headers`` (of ``file_headers``) if the lines are only a part of their files.
+
     ``status`` is ``blank``, ``header``, ``valid`` or a rejection reason:
     ``open_quote``, ``field_count``, ``bad_number``, ``bad_class``,
     ``bad_label`` or ``bad_sex`` (first that applies).  Duplicates are
     resolved later, by :func:`resolve_duplicates`.
     """
-    headers = file_headers(lines)
+    headers = file_headers(lines) if headers is None else headers
     df = lines.join(headers, "file_name", "inner").withColumn("text", strip_cr(F.col("line")))
     well_formed = F.col("text").rlike(LINE)
     df = df.withColumn("fields", F.when(well_formed, split_fields(F.col("text"))))

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steerage.plans.stores import CURRENT_COLUMNS, CurrentTable
-from steerage.sources.manifest import PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, typed_rows
+from steerage.sources.manifest import PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, file_headers, typed_rows
 from steerage.sources.passengers import clean_floats, latest_versions
 from steerage.sources.store import SnapshotTable
 
@@ -153,8 +153,8 @@ def ingest_manifest(stream: DataFrame, store_root: str, checkpoint: str) -> tupl
     """Parse export lines arriving in ``line_id`` order into parsed and quarantine tables.
 
     A file's header is its first line, which may have arrived in an earlier
-    batch: the lines seen so far are kept in ``lines`` and every batch is
-    classified against them.  A passenger keeps its first valid line; a
+    batch: the lines seen so far are kept in ``lines``, and headers are looked
+    up there.  A passenger keeps its first valid line; a
     later valid line for a stored passenger is quarantined as a duplicate.
     """
     spark = stream.sparkSession
@@ -173,9 +173,9 @@ def ingest_manifest(stream: DataFrame, store_root: str, checkpoint: str) -> tupl
         seen = read_or_empty(lines_dir, batch.schema)
         fresh = batch.join(seen.select("line_id"), "line_id", "left_anti").checkpoint()
         files = fresh.select("file_name").distinct()
-        # Classify against all lines of the touched files so each has its header.
-        context = seen.join(files, "file_name", "left_semi").unionByName(fresh)
-        classified = classify_lines(context).join(fresh.select("line_id"), "line_id", "left_semi")
+        # Headers come from all lines of the touched files; only new lines are parsed, and only once.
+        headers = file_headers(seen.join(files, "file_name", "left_semi").unionByName(fresh))
+        classified = classify_lines(fresh, headers).drop("text", "fields", "header", "header_fields").checkpoint()
         rejected = classified.where(~F.col("status").isin("blank", "header", "valid")).select(
             "line_id", "file_name", "line_no", F.col("status").alias("reason"), "line")
         valid = typed_rows(classified.where(F.col("status") == "valid"))
